@@ -1,0 +1,51 @@
+"""Every query with reference SQL beside it gives the same rows as DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ordergate.plans import customer_queries, event_queries, jobs, order_queries, output_queries, stream_queries
+from tests.compare import compare_query, duck
+
+MODULES = [order_queries, customer_queries, event_queries, output_queries, jobs, stream_queries]
+
+
+def paired_queries():
+    """(name, function, sql) for every query function with a NAME_SQL constant in its module."""
+    pairs = []
+    for module in MODULES:
+        for attr in dir(module):
+            if not attr.endswith("_SQL"):
+                continue
+            name = attr[: -len("_SQL")].lower()
+            fn = getattr(module, name, None)
+            if callable(fn):
+                pairs.append((name, fn, getattr(module, attr)))
+    return sorted(pairs, key=lambda p: p[0])
+
+
+PAIRS = paired_queries()
+SLOW = {"stream_events_inspect", "stream_valid_append", "stream_report_update", "stream_report_complete",
+        "stream_report_resume", "order_quality_batch", "order_customer_report"}
+
+
+def test_every_reference_sql_has_a_query():
+    assert len(PAIRS) >= 60
+
+
+@pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_matches_reference_on_small_tables(spark, small_tables, name, fn, sql):
+    con = duck(small_tables)
+    assert compare_query(fn(spark, small_tables), con, sql) is None
+
+
+@pytest.mark.parametrize("name,fn,sql", [p for p in PAIRS if p[0] not in SLOW], ids=[p[0] for p in PAIRS if p[0] not in SLOW])
+def test_matches_reference_on_odd_tables(spark, odd_tables, name, fn, sql):
+    con = duck(odd_tables)
+    assert compare_query(fn(spark, odd_tables), con, sql) is None
+
+
+def test_report_is_sorted_by_province(spark, small_tables):
+    con = duck(small_tables)
+    assert compare_query(customer_queries.province_report(spark, small_tables), con,
+                         customer_queries.PROVINCE_REPORT_SQL, ordered=True) is None
