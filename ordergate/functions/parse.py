@@ -62,53 +62,41 @@ def _days_in_month(year: Column, month: Column) -> Column:
 
 
 def _real_date(text: Column) -> Column:
-    """True when the first ten characters name a real proleptic date.
-
-    Combined with a shape check by ``&``, which does not short-circuit, so the
-    parts are read with ``try_cast`` and malformed text gives NULL, not an error.
-    """
-    year = F.substring(text, 1, 4).try_cast("int")
-    month = F.substring(text, 6, 2).try_cast("int")
-    day = F.substring(text, 9, 2).try_cast("int")
+    """True when the first ten characters, already shape-checked as yyyy-MM-dd, name a real
+    proleptic date (year 0001 or later, day within its month)."""
+    year = F.substring(text, 1, 4).cast("int")
+    month = F.substring(text, 6, 2).cast("int")
+    day = F.substring(text, 9, 2).cast("int")
     return (year >= 1) & (day <= _days_in_month(year, month))
 
 
+def _date_parts(text: Column) -> list[Column]:
+    return [F.substring(text, start, 2 if start > 1 else 4).cast("int") for start in (1, 6, 9)]
+
+
 def is_calendar_date(col) -> Column:
     """True exactly when the text is a real date written as yyyy-MM-dd (years 0001-9999).
 
-    Never NULL: a NULL text is not a date.
+    Never NULL: a NULL text is not a date.  The calendar check runs only on
+    text that already has the exact shape, so its casts cannot fail.
     """
     c = as_column(col)
-    return F.coalesce(c.rlike(DATE_TEXT) & _real_date(c), F.lit(False))
+    return F.when(c.rlike(DATE_TEXT), _real_date(c)).otherwise(F.lit(False))
 
 
 def to_calendar_date(col) -> Column:
     """DateType value of a text that passes :func:`is_calendar_date`, else NULL."""
     c = as_column(col)
-    return F.when(
-        is_calendar_date(c),
-        F.make_date(
-            F.substring(c, 1, 4).cast("int"),
-            F.substring(c, 6, 2).cast("int"),
-            F.substring(c, 9, 2).cast("int"),
-        ),
-    )
+    return F.when(is_calendar_date(c), F.make_date(*_date_parts(c)))
 
 
 def to_wall_clock(col) -> Column:
     """TimestampNTZ of a text written exactly as yyyy-MM-dd HH:mm:ss with a real date, else NULL."""
     c = as_column(col)
-    ok = F.coalesce(c.rlike(DATETIME_TEXT) & _real_date(c), F.lit(False))
+    clock = [F.substring(c, start, 2).cast("int") for start in (12, 15, 18)]
     return F.when(
-        ok,
-        F.make_timestamp_ntz(
-            F.substring(c, 1, 4).cast("int"),
-            F.substring(c, 6, 2).cast("int"),
-            F.substring(c, 9, 2).cast("int"),
-            F.substring(c, 12, 2).cast("int"),
-            F.substring(c, 15, 2).cast("int"),
-            F.substring(c, 18, 2).cast("int"),
-        ),
+        c.rlike(DATETIME_TEXT),
+        F.when(_real_date(c), F.make_timestamp_ntz(*_date_parts(c), *clock)),
     )
 
 
