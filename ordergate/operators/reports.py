@@ -5,7 +5,7 @@ partial aggregates on the map side, so a hot group (a province or customer
 holding a large share of rows) arrives at the final aggregation as one partial
 row per map task.  The exact distinct customer count is planned as a two-level
 aggregation (group, customer) then (group), which splits a hot group the same
-way; ``approx_count_distinct`` keeps a fixed-size sketch per group instead.
+way; the approximate variant keeps a fixed-size HyperLogLog sketch per group instead.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from ordergate.functions.columns import as_column
 PAID = "PAID"
 CANCELLED = "CANCELLED"
 
-# Relative standard deviation of the customer sketch: 1% keeps estimates well inside 5%.
-APPROX_RSD = 0.01
+# Size of the customer sketch: 2^16 HyperLogLog registers (at most 32 KiB per group)
+# give a relative standard error of about 0.4%, keeping estimates well inside 5%.
+SKETCH_LG_K = 16
 
 
 def total_orders() -> Column:
@@ -30,8 +31,17 @@ def total_customers(customer="customer_id") -> Column:
     return F.count_distinct(as_column(customer)).alias("total_customers")
 
 
-def approx_customers(customer="customer_id", rsd: float = APPROX_RSD) -> Column:
-    return F.approx_count_distinct(as_column(customer), rsd).cast("double").alias("approx_customers")
+def approx_customers(customer="customer_id", lg_k: int = SKETCH_LG_K) -> Column:
+    """Distinct-count estimate from a HyperLogLog sketch kept as one binary value per group.
+
+    The sketch has a fixed maximum size whatever the group's cardinality, and
+    repeated values never change it, so replays cannot inflate the estimate.
+    Ids enter as 64-bit hashes: the sketch would skip an empty string, which
+    is a distinct customer text; NULL stays NULL and is not counted.
+    """
+    c = as_column(customer)
+    sketch = F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)
+    return F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers")
 
 
 def total_amount(amount="amount") -> Column:
@@ -65,10 +75,10 @@ def province_report(enriched: DataFrame) -> DataFrame:
     return sorted_by(group_report(enriched, ["province"]), ["province"])
 
 
-def approx_group_report(df: DataFrame, keys: list[str], rsd: float = APPROX_RSD) -> DataFrame:
+def approx_group_report(df: DataFrame, keys: list[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Report whose customer count is a bounded-size sketch estimate."""
     return df.groupBy(*keys).agg(
-        total_orders(), approx_customers(rsd=rsd), total_amount(), avg_amount(), success_orders(), failed_orders()
+        total_orders(), approx_customers(lg_k=lg_k), total_amount(), avg_amount(), success_orders(), failed_orders()
     )
 
 

@@ -233,14 +233,14 @@ def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def start_report_approx(
-    validated: DataFrame, out: str, checkpoint: str, once: bool = True, rsd: float = reports.APPROX_RSD
+    validated: DataFrame, out: str, checkpoint: str, once: bool = True, lg_k: int = reports.SKETCH_LG_K
 ) -> StreamingQuery:
     """Province report whose customer figure is a fixed-size sketch per province (complete output)."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out, batch_id)
 
-    state = reports.approx_group_report(valid_events(validated), ["province"], rsd)
+    state = reports.approx_group_report(valid_events(validated), ["province"], lg_k)
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(emit)
     return run(with_trigger(writer, once).start(), once)
 
