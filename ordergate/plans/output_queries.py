@@ -219,50 +219,43 @@ UNION ALL SELECT 'append', n.c + m.c FROM n, m
 UNION ALL SELECT 'overwrite_2', n.c FROM n
 """
 
-LEDGER_SCHEMA = "batch_no int"
+LOAD_COLUMN = "load_id"
+BASE_LOAD = "base"
 
 
 @dataclass(frozen=True)
 class AppendTarget:
-    """A dataset fed by numbered batches, and the ledger of batches already appended."""
+    """A dataset fed by numbered batches; each batch is one load (one partition directory)."""
 
     path: str
-    ledger: str
 
 
-def reset_append_target(spark: SparkSession, base: DataFrame, target: AppendTarget) -> None:
-    """Replace the target with ``base`` and clear its ledger."""
-    files.write_parquet(base, target.path)
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(target.ledger)
+def batch_load_id(number: int) -> str:
+    return f"batch_{number}"
 
 
-def appended_batches(spark: SparkSession, target: AppendTarget) -> set[int]:
-    if files.existing_schema(spark, target.ledger) is None:
-        return set()
-    return {r.batch_no for r in spark.read.schema(LEDGER_SCHEMA).parquet(target.ledger).collect()}
+def reset_append_target(spark: SparkSession, base: DataFrame, target: AppendTarget) -> None:
+    """Replace the whole target with ``base`` as its first load."""
+    files.write_load(spark, base, target.path, LOAD_COLUMN, BASE_LOAD, replace_all=True)
 
 
 def append_batches(spark: SparkSession, batches: DataFrame, target: AppendTarget, batch_col: str = "batch_no") -> DataFrame:
-    """Append each batch once, in batch order, after a schema check; return the target read back.
+    """Append each batch, in batch order, after a schema check; return the target read back.
 
-    The ledger records a batch after its append commits, so a restarted run
-    skips finished batches.  Only the list of batch numbers reaches the
-    driver.
+    Each batch is written as its own load with dynamic partition overwrite, so
+    a restarted or repeated run rewrites a finished batch in place instead of
+    appending it twice.  Rows are never deduplicated against earlier loads.
+    Only the list of batch numbers reaches the driver.
     """
-    done = appended_batches(spark, target)
     numbers = [r[0] for r in batches.select(batch_col).distinct().orderBy(batch_col).collect()]
     for number in numbers:
-        if number in done:
-            continue
         rows = new_order_rows(batches.filter(F.col(batch_col) == number))
-        files.append_parquet(spark, rows, target.path)
-        spark.createDataFrame([(int(number),)], LEDGER_SCHEMA).write.mode("append").parquet(target.ledger)
-    return files.read_parquet(spark, target.path, schemas.ORDER)
+        files.write_load(spark, rows, target.path, LOAD_COLUMN, batch_load_id(number))
+    return files.read_loads(spark, target.path, schemas.ORDER, LOAD_COLUMN)
 
 
 def append_target(spark: SparkSession, tables_dir: str) -> AppendTarget:
-    root = _target(spark, tables_dir, "append_orders")
-    return AppendTarget(path=f"{root}/orders", ledger=f"{root}/_ledger")
+    return AppendTarget(path=_target(spark, tables_dir, "append_orders"))
 
 
 def append_orders_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordergate.schemas import partitioned_layout
@@ -78,6 +79,33 @@ def append_parquet(spark: SparkSession, df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def data_schema(schema: T.StructType, exclude: list[str]) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name not in exclude])
+
+
+def write_load(spark: SparkSession, df: DataFrame, path: str, load_col: str, load_id: str, replace_all: bool = False) -> None:
+    """Write ``df`` as one load of a dataset partitioned by ``load_col``.
+
+    A load replaces only its own partition directory (dynamic partition
+    overwrite), so writing the same load again, after a restart or a retry,
+    leaves one copy instead of two.  ``replace_all`` starts the dataset afresh.
+    The incoming columns must match the data columns already stored.
+    """
+    stored = existing_schema(spark, path)
+    if stored is not None and not replace_all:
+        check_append_schema(df, data_schema(stored, [load_col]))
+    writer = df.withColumn(load_col, F.lit(load_id)).write.partitionBy(load_col).mode("overwrite")
+    if not replace_all:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def read_loads(spark: SparkSession, path: str, schema: T.StructType, load_col: str) -> DataFrame:
+    """All loads of a dataset written by :func:`write_load`, without the load column."""
+    layout = T.StructType(schema.fields + [T.StructField(load_col, T.StringType(), True)])
+    return spark.read.schema(layout).parquet(path).select(*schema.fieldNames())
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Replace ``path`` with exactly one headed CSV data file; cell text is written untrimmed.
 

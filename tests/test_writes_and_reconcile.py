@@ -110,14 +110,28 @@ def test_schema_comparison_reports_both_sides(spark):
 
 
 def test_append_batches_are_not_repeated_after_restart(spark, scratch):
-    target = output_queries.AppendTarget(os.path.join(scratch, "orders"), os.path.join(scratch, "_ledger"))
+    target = output_queries.AppendTarget(os.path.join(scratch, "orders"))
     output_queries.reset_append_target(spark, order_frame(spark), target)
     batches = spark.createDataFrame(
         [(10, "C1", "P", 1.0, "PAID", "2024-01-01", 1), (1, "C1", "P", 1.0, "PAID", "2024-01-01", 2)],
         schemas.ORDER_APPEND)
-    first = output_queries.append_batches(spark, batches, target).count()
-    again = output_queries.append_batches(spark, batches, target).count()
-    assert first == again == len(ORDERS) + 2
+    first = output_queries.append_batches(spark, batches, target)
+    assert first.columns == schemas.ORDER.fieldNames()
+    first_count = first.count()
+    again = output_queries.append_batches(spark, batches, target)
+    assert first_count == again.count() == len(ORDERS) + 2
+    assert sorted(r.order_id for r in again.collect()) == sorted([1, 1, 2, 3, 4, 5, 6, 10])
+
+
+def test_batch_append_refuses_schema_mismatch(spark, scratch):
+    target = output_queries.AppendTarget(os.path.join(scratch, "orders"))
+    output_queries.reset_append_target(spark, order_frame(spark), target)
+    wrong = spark.createDataFrame([(10, "C1", "P", 1, "PAID", "2024-01-01", 1)],
+                                  "order_id long, customer_id string, province string, amount long, status string, "
+                                  "order_date string, batch_no int")
+    with pytest.raises(files.SchemaMismatchError):
+        output_queries.append_batches(spark, wrong, target)
+    assert output_queries.append_batches(spark, wrong.limit(0), target).count() == len(ORDERS)
 
 
 def test_save_mode_cycle_counts(spark, scratch):
