@@ -19,7 +19,8 @@ from ordergate.functions.rules import error_reason, rules_event_set
 ENVELOPE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
 
 # A payload must be one JSON object: text that opens with '{' and closes with '}'
-# (JSON white space around it allowed) and whose outermost value has object keys.
+# (JSON white space around it allowed), whose outermost value has object keys, and
+# which is the only value in the text (wrapped in brackets it is a one-element array).
 OBJECT_SHAPE = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 
 VALIDATED_COLUMNS = [
@@ -44,7 +45,8 @@ VALIDATED_COLUMNS = [
 def is_json_object(raw) -> Column:
     """True when the text is present and parses as one JSON object. Never NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.coalesce(raw.rlike(OBJECT_SHAPE) & F.json_object_keys(raw).isNotNull(), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    return F.coalesce(raw.rlike(OBJECT_SHAPE) & F.json_object_keys(raw).isNotNull() & single, F.lit(False))
 
 
 def decode_events(envelopes: DataFrame) -> DataFrame:
@@ -138,3 +140,28 @@ def replayed_messages(envelopes: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") > 1)
     )
+
+
+def arrival_delay_seconds() -> Column:
+    """Seconds from an event's version time (a UTC wall-clock time) to its arrival on the topic.
+
+    The arrival instant is turned into UTC wall-clock time first, so the
+    result does not depend on the session time zone.
+    """
+    arrival_utc = F.convert_timezone(None, F.lit("UTC"), F.col("kafka_timestamp"))
+    return F.timestamp_diff("MICROSECOND", F.col("updated_at_ts"), arrival_utc) / 1e6
+
+
+def late_events(validated: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
+    """Valid events that arrived more than ``max_delay_hours`` after their version time,
+    counted per province and UTC arrival day, with the longest delay in hours."""
+    delayed = valid_events(validated).filter(F.col("updated_at_ts").isNotNull()).select(
+        "province",
+        F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("kafka_timestamp"))).alias("arrival_date"),
+        (arrival_delay_seconds() / 3600.0).alias("delay_hours"),
+    )
+    late = delayed.filter(F.col("delay_hours") > max_delay_hours)
+    return late.groupBy("province", "arrival_date").agg(
+        F.count(F.lit(1)).alias("late_messages"),
+        F.max("delay_hours").alias("max_delay_hours"),
+    )

@@ -28,3 +28,19 @@ def tagged_counts(tagged: DataFrame, total: str, valid: str, invalid: str, reaso
             )
         ).alias("s")
     ).select("s.stage", "s.rows")
+
+
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Texts of ``column`` that differ only by case or surrounding spaces, with their row counts.
+
+    Texts are keyed by their trimmed, lower-cased form; only keys held by two
+    or more different texts are listed, one row per text.  The count per text
+    is aggregated first, so a frequent text costs one row in the second step.
+    """
+    per_text = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).filter(F.col(column).isNotNull())
+    keyed = per_text.withColumn("variant_key", F.lower(F.trim(F.col(column))))
+    spread = keyed.groupBy("variant_key").agg(F.count(F.lit(1)).alias("_texts"))
+    return (
+        keyed.join(spread.filter(F.col("_texts") > 1), "variant_key", "left_semi")
+        .select("variant_key", column, "rows")
+    )

@@ -74,3 +74,18 @@ def publish_order_events(spark: SparkSession, tables_dir: str, repeat: int = 1)
     target = job_dir(spark, dataset_tag(tables_dir), "published_order_feed")
     topic.publish_envelopes(messages, target, repeat=repeat)
     return files.read_parquet(spark, target).select("key", "value", "partition", "offset")
+
+
+def late_events(spark: SparkSession, tables_dir: str, max_delay_hours: float = 24.0) -> DataFrame:
+    """Valid messages arriving more than ``max_delay_hours`` after their version time,
+    per province and arrival day: how much of the stream comes late, and how late."""
+    return events.late_events(validate_events(spark, tables_dir), max_delay_hours)
+
+
+LATE_EVENTS_SQL = f"""
+SELECT province, arrival_date, count(*) AS late_messages, max(delay_hours) AS max_delay_hours FROM (
+  SELECT province, CAST(timezone('UTC', kafka_timestamp) AS DATE) AS arrival_date,
+         date_diff('microsecond', updated_at_ts, timezone('UTC', kafka_timestamp)) / 1e6 / 3600.0 AS delay_hours
+  FROM ({VALIDATED}) v WHERE error_reason = '' AND updated_at_ts IS NOT NULL
+) d WHERE delay_hours > 24.0 GROUP BY province, arrival_date
+"""

@@ -277,6 +277,19 @@ FROM ({TYPED_ORDERS}) typed
 """
 
 
+def province_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province texts of the export that differ only by case or surrounding spaces, with row counts."""
+    return profile.spelling_variants(tables.order_rows(spark, tables_dir), "province")
+
+
+PROVINCE_SPELLING_VARIANTS_SQL = """
+WITH texts AS (SELECT province, count(*) AS rows FROM order_rows WHERE province IS NOT NULL GROUP BY province),
+keyed AS (SELECT lower(trim(province, ' ')) AS variant_key, province, rows FROM texts)
+SELECT variant_key, province, rows FROM keyed
+WHERE variant_key IN (SELECT variant_key FROM keyed GROUP BY variant_key HAVING count(*) > 1)
+"""
+
+
 def synthesize_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """As many seeded stand-in orders as the export has rows, as export text."""
     n = tables.order_rows(spark, tables_dir).count()

@@ -68,19 +68,20 @@ def test_undecodable_payloads_fail_all_four_rules(spark):
     good = json.dumps({"order_id": "1", "customer_id": "C1", "province": "P", "amount": "5", "status": "paid",
                        "order_date": "2024-01-01", "updated_at": "2024-01-01 00:00:00", "event_sent_at": "x"})
     values = [good.encode(), b'{"order_id": "1", "cust', b"", None, b"[1, 2]", b'{"order_id": "1"} trailing',
-              b'{"order_id": 7, "channel": "web", "amount": null}']
+              b'{"order_id": 7, "channel": "web", "amount": null}', b'{"order_id": "1"}{"order_id": "2"}',
+              b'{"order_id": "1"}, {"order_id": "2"}']
     env = envelope_frame(spark, values)
     validated = {r.kafka_offset: r for r in events.validate_events(events.decode_events(env)).collect()}
     assert validated[0].error_reason == ""
     all_four = "INVALID_ORDER_ID,INVALID_AMOUNT,INVALID_DATE,MISSING_PROVINCE"
-    for offset in (1, 2, 3, 4, 5):
+    for offset in (1, 2, 3, 4, 5, 7, 8):
         assert validated[offset].error_reason == all_four
         assert validated[offset].customer_id is None
     assert validated[1].raw_value == '{"order_id": "1", "cust'
     assert validated[3].raw_value is None
     assert validated[6].order_id == 7
     undecodable = sorted(r.kafka_offset for r in events.undecodable_events(env).collect())
-    assert undecodable == [1, 2, 3, 4, 5]
+    assert undecodable == [1, 2, 3, 4, 5, 7, 8]
 
 
 def test_replays_are_grouped_by_exact_bytes(spark):
