@@ -135,3 +135,14 @@ def code_counts(*tagged_codes: DataFrame) -> DataFrame:
     for other in tagged_codes[1:]:
         codes = codes.unionByName(other)
     return codes.groupBy("rule_set", "error_code").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, for a person to look at.
+
+    With ``order_by`` the rows are the first in that order (a top-n sort that
+    keeps only n rows per task); without it, any n rows.
+    """
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+    return df.limit(n)

@@ -245,6 +245,43 @@ def start_report_approx(
     return run(with_trigger(writer, once).start(), once)
 
 
+# --- one entry point per output mode ----------------------------------------------------------
+
+MODES = ("inspect", "append", "update", "complete", "approx")
+
+
+def checkpoint_for(checkpoint_root: str, mode: str) -> str:
+    """Each output mode keeps its own checkpoint: offsets, state and commits never mix."""
+    return f"{checkpoint_root.rstrip('/')}/{mode}"
+
+
+def start_event_stream(
+    envelopes: DataFrame, mode: str, output_root: str, checkpoint_root: str, once: bool = True
+) -> StreamingQuery:
+    """Decode and validate a stream of topic records and start the job for ``mode``.
+
+    inspect: every event with its reason; append: valid events by province;
+    update / complete: the exact province report; approx: the report with a
+    customer sketch.  ``once`` drains what is available and stops; otherwise
+    a micro-batch runs every 5 seconds.
+    """
+    from ordergate.streaming.source import validated_stream
+
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
+    validated = validated_stream(envelopes)
+    out = f"{output_root.rstrip('/')}/{mode}"
+    checkpoint = checkpoint_for(checkpoint_root, mode)
+    starters = {
+        "inspect": start_inspect,
+        "append": start_valid_append,
+        "update": start_report_update,
+        "complete": start_report_complete,
+        "approx": start_report_approx,
+    }
+    return starters[mode](validated, out, checkpoint, once)
+
+
 # --- final results ---------------------------------------------------------------------------
 
 

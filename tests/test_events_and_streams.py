@@ -173,3 +173,16 @@ def test_approx_stream_report_stays_within_bounds(spark, scratch):
     for p, r in exact.items():
         assert abs(got[p].approx_customers - r.total_customers) <= 0.05 * r.total_customers
         assert got[p].total_orders == r.total_orders
+
+
+def test_one_entry_point_per_mode_with_its_own_checkpoint(spark, scratch):
+    env = published(spark, scratch)
+    landing = os.path.join(scratch, "landing")
+    land(env, landing)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for mode in jobs.MODES:
+        jobs.start_event_stream(read_envelope_stream(spark, landing), mode, out, ck)
+    assert sorted(os.listdir(ck)) == sorted(jobs.MODES)
+    expected = rows_of(batch_report(events.validate_events(events.decode_events(env))))
+    assert rows_of(jobs.last_complete_table(spark, os.path.join(out, "complete"))) == expected
+    assert rows_of(jobs.last_update_rows(spark, os.path.join(out, "update"))) == expected
