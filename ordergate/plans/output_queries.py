@@ -43,22 +43,24 @@ def _target(spark: SparkSession, tables_dir: str, name: str) -> str:
 # --- enriched orders: plain and partitioned round trips ------------------------------------
 
 
-def write_enriched(spark: SparkSession, tables_dir: str) -> str:
-    path = _target(spark, tables_dir, "enriched_orders")
+def write_enriched(spark: SparkSession, tables_dir: str, query: str) -> str:
+    """Write the enriched valid orders as Parquet into the folder of ``query``; return the path."""
+    path = _target(spark, tables_dir, f"{query}/enriched_orders")
     files.write_parquet(flows.enriched(spark, tables_dir), path)
     return path
 
 
 def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched valid orders as Parquet (replacing the target) and read them back."""
-    return files.read_parquet(spark, write_enriched(spark, tables_dir), schemas.ENRICHED_ORDER)
+    return files.read_parquet(spark, write_enriched(spark, tables_dir, "parquet_roundtrip"), schemas.ENRICHED_ORDER)
 
 
 PARQUET_ROUNDTRIP_SQL = ENRICHED
 
 
-def write_enriched_partitioned(spark: SparkSession, tables_dir: str) -> str:
-    path = _target(spark, tables_dir, "enriched_orders_by_province")
+def write_enriched_partitioned(spark: SparkSession, tables_dir: str, query: str) -> str:
+    """Write the enriched valid orders by province into the folder of ``query``; return the path."""
+    path = _target(spark, tables_dir, f"{query}/enriched_orders_by_province")
     files.write_partitioned(flows.enriched(spark, tables_dir), path, PROVINCE)
     return path
 
@@ -69,7 +71,7 @@ def read_enriched_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 def partitioned_write_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched orders one directory per province and read them back whole."""
-    return read_enriched_partitioned(spark, write_enriched_partitioned(spark, tables_dir))
+    return read_enriched_partitioned(spark, write_enriched_partitioned(spark, tables_dir, "partitioned_write_readback"))
 
 
 PARTITIONED_ENRICHED_SQL = f"""
@@ -83,14 +85,14 @@ PARTITIONED_WRITE_READBACK_SQL = PARTITIONED_ENRICHED_SQL
 
 def layout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data files and rows per partition directory of the province-partitioned enriched orders."""
-    dataset = read_enriched_partitioned(spark, write_enriched_partitioned(spark, tables_dir))
+    dataset = read_enriched_partitioned(spark, write_enriched_partitioned(spark, tables_dir, "layout_audit"))
     return layout.layout_audit(dataset, PROVINCE)
 
 
 def partitioned_province_read(spark: SparkSession, tables_dir: str, province: str = DEFAULT_PROVINCE) -> DataFrame:
     """Rows of one province, read from its partition directory only (a partition filter on the scan)."""
-    dataset = read_enriched_partitioned(spark, write_enriched_partitioned(spark, tables_dir))
-    return dataset.filter(F.col("province") == F.lit(province))
+    path = write_enriched_partitioned(spark, tables_dir, "partitioned_province_read")
+    return read_enriched_partitioned(spark, path).filter(F.col("province") == F.lit(province))
 
 
 PARTITIONED_PROVINCE_READ_SQL = f"SELECT * FROM ({PARTITIONED_ENRICHED_SQL}) p WHERE province = '{DEFAULT_PROVINCE}'"
@@ -98,8 +100,8 @@ PARTITIONED_PROVINCE_READ_SQL = f"SELECT * FROM ({PARTITIONED_ENRICHED_SQL}) p W
 
 def partitioned_count_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per province recovered from the partition directories."""
-    dataset = read_enriched_partitioned(spark, write_enriched_partitioned(spark, tables_dir))
-    return reports.count_by(dataset, PROVINCE)
+    path = write_enriched_partitioned(spark, tables_dir, "partitioned_count_by_province")
+    return reports.count_by(read_enriched_partitioned(spark, path), PROVINCE)
 
 
 PARTITIONED_COUNT_BY_PROVINCE_SQL = (
@@ -112,7 +114,7 @@ PARTITIONED_COUNT_BY_PROVINCE_SQL = (
 
 def quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected latest orders with their reasons and read them back."""
-    path = _target(spark, tables_dir, "quarantine_orders")
+    path = _target(spark, tables_dir, "quarantine_write/quarantine_orders")
     files.write_parquet(flows.invalid_second(spark, tables_dir), path)
     return files.read_parquet(spark, path, QUARANTINE_SCHEMA)
 
@@ -122,7 +124,7 @@ QUARANTINE_WRITE_SQL = f"SELECT * FROM ({TAGGED_SECOND}) t WHERE error_reason <>
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the province report as one headed CSV file and read it back under its schema."""
-    path = _target(spark, tables_dir, "province_report_csv")
+    path = _target(spark, tables_dir, "report_csv_export/province_report_csv")
     files.write_csv_report(reports.province_report(flows.enriched(spark, tables_dir)), path)
     return reports.sorted_by(files.read_csv_report(spark, path, schemas.PROVINCE_REPORT), PROVINCE)
 
@@ -137,7 +139,7 @@ SELECT province, {REPORT_METRICS} FROM ({ENRICHED}) e GROUP BY province ORDER BY
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the enriched orders before writing against the read-back copy."""
-    after = parquet_roundtrip(spark, tables_dir)
+    after = files.read_parquet(spark, write_enriched(spark, tables_dir, "reconcile_counts"), schemas.ENRICHED_ORDER)
     return reconcile.compare_counts(flows.enriched(spark, tables_dir), after)
 
 
@@ -148,7 +150,8 @@ SELECT count(*) AS before, count(*) AS after, true AS match FROM ({ENRICHED}) e
 
 def reconcile_total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact total amount before writing against the read-back copy, within one millionth."""
-    after = parquet_roundtrip(spark, tables_dir)
+    path = write_enriched(spark, tables_dir, "reconcile_total_amount")
+    after = files.read_parquet(spark, path, schemas.ENRICHED_ORDER)
     return reconcile.compare_totals(flows.enriched(spark, tables_dir), after)
 
 
@@ -156,7 +159,7 @@ def reconcile_province_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-province amount sums of the first rule set's valid orders before and after a Parquet
     round trip; every differing row, none when the copy is faithful."""
     before = flows.valid_first(spark, tables_dir)
-    path = _target(spark, tables_dir, "valid_orders")
+    path = _target(spark, tables_dir, "reconcile_province_sums/valid_orders")
     files.write_parquet(before, path)
     after = files.read_parquet(spark, path, schemas.ORDER)
     return reconcile.compare_group_sums(before, after, PROVINCE)
@@ -167,7 +170,7 @@ RECONCILE_PROVINCE_SUMS_SQL = "SELECT NULL::VARCHAR AS side, NULL::VARCHAR AS pr
 
 def reconcile_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column-by-column schema comparison of the enriched orders and their read-back copy."""
-    path = write_enriched(spark, tables_dir)
+    path = write_enriched(spark, tables_dir, "reconcile_schema")
     after = files.read_parquet(spark, path)
     return reconcile.compare_schemas(spark, flows.enriched(spark, tables_dir).schema, after.schema)
 
@@ -206,7 +209,7 @@ def new_order_rows(appends: DataFrame) -> DataFrame:
 
 def save_mode_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace, add and replace again the valid orders dataset, counting after each write."""
-    target = _target(spark, tables_dir, "save_mode_cycle")
+    target = _target(spark, tables_dir, "save_mode_cycle/valid_orders")
     valid = flows.valid_first(spark, tables_dir)
     extra = new_order_rows(tables.order_appends(spark, tables_dir))
     return save_mode_cycle_job(spark, valid, extra, target)
@@ -254,13 +257,13 @@ def append_batches(spark: SparkSession, batches: DataFrame, target: AppendTarget
     return files.read_loads(spark, target.path, schemas.ORDER, LOAD_COLUMN)
 
 
-def append_target(spark: SparkSession, tables_dir: str) -> AppendTarget:
-    return AppendTarget(path=_target(spark, tables_dir, "append_orders"))
+def append_target(spark: SparkSession, tables_dir: str, query: str = "append_orders_batch") -> AppendTarget:
+    return AppendTarget(path=_target(spark, tables_dir, f"{query}/orders"))
 
 
-def append_orders_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_orders_batch(spark: SparkSession, tables_dir: str, query: str = "append_orders_batch") -> DataFrame:
     """Start the target from the valid orders, append every batch once, and read the target back."""
-    target = append_target(spark, tables_dir)
+    target = append_target(spark, tables_dir, query)
     reset_append_target(spark, flows.valid_first(spark, tables_dir), target)
     return append_batches(spark, tables.order_appends(spark, tables_dir), target)
 
@@ -273,7 +276,7 @@ UNION ALL SELECT order_id, customer_id, province, amount, status, order_date FRO
 
 def symmetric_difference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows present on only one side between the valid orders and the appended target."""
-    appended = append_orders_batch(spark, tables_dir)
+    appended = append_orders_batch(spark, tables_dir, "symmetric_difference_check")
     return symmetric_difference(flows.valid_first(spark, tables_dir), appended)
 
 
