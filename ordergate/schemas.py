@@ -58,6 +58,27 @@ EVENT_FIELDS = ORDER_TEXT_COLUMNS + ["event_sent_at"]
 # JSON payload of an order event: eight string members.
 EVENT_PAYLOAD = T.StructType([T.StructField(c, S, True) for c in EVENT_FIELDS])
 
+# Decoded and validated order events.
+VALIDATED_EVENT = T.StructType(
+    [
+        T.StructField("kafka_partition", T.IntegerType(), True),
+        T.StructField("kafka_offset", L, True),
+        T.StructField("kafka_timestamp", T.TimestampType(), True),
+        T.StructField("raw_value", S, True),
+        T.StructField("order_id", L, True),
+        T.StructField("customer_id", S, True),
+        T.StructField("province", S, True),
+        T.StructField("amount", D, True),
+        T.StructField("status", S, True),
+        T.StructField("order_date", S, True),
+        T.StructField("updated_at", S, True),
+        T.StructField("event_sent_at", S, True),
+        T.StructField("order_date_ts", T.DateType(), True),
+        T.StructField("updated_at_ts", T.TimestampNTZType(), True),
+        T.StructField("error_reason", S, True),
+    ]
+)
+
 # Enriched valid orders.
 ENRICHED_ORDER = T.StructType(
     [

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordergate import schemas
 from ordergate.operators import reports
-from ordergate.operators.events import VALIDATED_COLUMNS, valid_events
+from ordergate.operators.events import valid_events
 
 INSPECT_COLUMNS = [
     "order_id",
@@ -299,7 +299,3 @@ def last_update_rows(spark: SparkSession, out: str) -> DataFrame:
     emitted = spark.read.schema(REPORT_WITH_BATCH).parquet(out + "/emitted")
     w = Window.partitionBy("province").orderBy(F.col("batch_id").desc())
     return emitted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
-
-
-def validated_columns() -> list[str]:
-    return list(VALIDATED_COLUMNS)
