@@ -204,3 +204,13 @@ SELECT rule_set, error_code, count(*) AS rows FROM (
   SELECT 'C', unnest(string_split(error_reason, ',')) FROM ({VALIDATED}) c WHERE error_reason <> ''
 ) codes GROUP BY rule_set, error_code
 """
+
+
+def daily_province_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six report metrics per province and order date of the enriched valid orders."""
+    return reports.group_report(flows.enriched(spark, tables_dir), ["province", "order_date"])
+
+
+DAILY_PROVINCE_REPORT_SQL = f"""
+SELECT province, order_date, {REPORT_METRICS} FROM ({ENRICHED}) e GROUP BY province, order_date
+"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordergate.operators import events, reports
-from ordergate.plans.sql_common import DECODED, REPORT_METRICS, VALIDATED
+from ordergate.operators.reconcile import key_coverage
+from ordergate.plans.sql_common import DECODED, REPORT_METRICS, TYPED_ORDERS, VALIDATED
 from ordergate.session import dataset_tag, job_dir
 from ordergate.sinks import files, topic
 from ordergate.sources import tables
-from ordergate.sources.orders import text_orders
+from ordergate.sources.orders import text_orders, typed_orders
 
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +90,21 @@ SELECT province, arrival_date, count(*) AS late_messages, max(delay_hours) AS ma
   FROM ({VALIDATED}) v WHERE error_reason = '' AND updated_at_ts IS NOT NULL
 ) d WHERE delay_hours > 24.0 GROUP BY province, arrival_date
 """
+
+
+def order_event_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids of the export that never reached the topic, and ids on the topic that the
+    export lacks: the publisher reconciled with its source."""
+    exported = typed_orders(tables.order_rows(spark, tables_dir))
+    published = validate_events(spark, tables_dir)
+    return key_coverage(exported, published, "order_id", "in_export", "on_topic")
+
+
+ORDER_EVENT_COVERAGE_SQL = f"""
+WITH e AS (SELECT DISTINCT order_id FROM ({TYPED_ORDERS}) t WHERE order_id IS NOT NULL),
+     p AS (SELECT DISTINCT order_id FROM ({VALIDATED}) v WHERE order_id IS NOT NULL)
+SELECT coalesce(e.order_id, p.order_id) AS order_id, e.order_id IS NOT NULL AS in_export,
+       p.order_id IS NOT NULL AS on_topic
+FROM e FULL OUTER JOIN p ON e.order_id = p.order_id
+WHERE e.order_id IS NULL OR p.order_id IS NULL
+"""
