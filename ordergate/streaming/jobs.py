@@ -23,7 +23,7 @@ output instead of adding to it.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,6 +31,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordergate import schemas
 from ordergate.operators import reports
 from ordergate.operators.events import valid_events
+from ordergate.streaming.source import validated_stream
 
 INSPECT_COLUMNS = [
     "order_id",
@@ -265,8 +266,6 @@ def start_event_stream(
     customer sketch.  ``once`` drains what is available and stops; otherwise
     a micro-batch runs every 5 seconds.
     """
-    from ordergate.streaming.source import validated_stream
-
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
     validated = validated_stream(envelopes)
@@ -294,8 +293,6 @@ def last_complete_table(spark: SparkSession, out: str, schema: T.StructType = RE
 
 def last_update_rows(spark: SparkSession, out: str) -> DataFrame:
     """The last emitted row of every province of an update-output report."""
-    from pyspark.sql import Window
-
     emitted = spark.read.schema(REPORT_WITH_BATCH).parquet(out + "/emitted")
     w = Window.partitionBy("province").orderBy(F.col("batch_id").desc())
     return emitted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
