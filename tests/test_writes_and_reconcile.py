@@ -138,3 +138,18 @@ def test_save_mode_cycle_counts(spark, scratch):
     extra = order_frame(spark, ORDERS[:2])
     out = output_queries.save_mode_cycle_job(spark, order_frame(spark), extra, os.path.join(scratch, "s"))
     assert [tuple(r) for r in out.collect()] == [("overwrite_1", 6), ("append", 8), ("overwrite_2", 6)]
+
+
+def test_observed_figures_match_a_second_pass(spark, scratch):
+    from ordergate.operators.reconcile import counts_check, figures_from, observe_figures, side_figures, totals_check
+
+    before = order_frame(spark)
+    observed, observation = observe_figures(before)
+    target = os.path.join(scratch, "o")
+    files.write_parquet(observed, target)
+    after = spark.read.parquet(target)
+    got = figures_from(spark, observation, after)
+    want = side_figures(before, after)
+    assert counts_check(got).first() == counts_check(want).first()
+    assert totals_check(got).first() == totals_check(want).first()
+    assert counts_check(got).first().match is True and totals_check(got).first().match is True
