@@ -1,7 +1,7 @@
 """Queries over the order export alone: typing, single rules, the first rule set and deduplication.
 
 Every query takes a SparkSession and the folder holding the tables and returns
-a lazy DataFrame.  Reference SQL constants beside them state the same results
+a lazy DataFrame.  Expected-result SQL constants beside them state the same results
 in DuckDB's dialect for tests.
 """
 

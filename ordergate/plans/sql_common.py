@@ -1,6 +1,6 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the queries' reference SQL.
+"""Expected-result SQL fragments (DuckDB dialect) shared by the queries' expected-result SQL.
 
-Each query module keeps its own reference SQL as a top-level constant named
+Each query module keeps its own expected-result SQL as a top-level constant named
 for what it computes; tests run it in DuckDB over the same tables and compare
 with the Spark result.  These fragments state the typing and rule semantics
 once: strict grammars by regular expression, then a cast.

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with DuckDB running reference SQL over the same Parquet tables."""
+"""Comparison of a Spark result with DuckDB running expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -68,13 +68,13 @@ def compare_rows(spark_rows, duck_rows, ordered: bool = False):
     left = [tuple(canon(v) for v in r) for r in spark_rows]
     right = [tuple(canon(v) for v in r) for r in duck_rows]
     if len(left) != len(right):
-        return f"row counts differ: spark {len(left)} vs reference {len(right)}"
+        return f"row counts differ: spark {len(left)} vs expected {len(right)}"
     if not ordered:
         left.sort(key=_sort_key)
         right.sort(key=_sort_key)
     for i, (a, b) in enumerate(zip(left, right)):
         if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
-            return f"row {i} differs: spark {a} vs reference {b}"
+            return f"row {i} differs: spark {a} vs expected {b}"
     return None
 
 
@@ -84,5 +84,5 @@ def compare_query(spark_df, con, sql: str, ordered: bool = False):
     names = [d[0] for d in res.description]
     duck_rows = res.fetchall()
     if list(spark_df.columns) != names:
-        return f"columns differ: spark {spark_df.columns} vs reference {names}"
+        return f"columns differ: spark {spark_df.columns} vs expected {names}"
     return compare_rows(spark_df.collect(), duck_rows, ordered)

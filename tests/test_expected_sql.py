@@ -1,4 +1,4 @@
-"""Every query with reference SQL beside it gives the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL beside it gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -29,18 +29,18 @@ SLOW = {"stream_events_inspect", "stream_valid_append", "stream_report_update",
         "stream_report_resume", "order_quality_batch", "order_customer_report"}
 
 
-def test_every_reference_sql_has_a_query():
+def test_every_expected_sql_has_a_query():
     assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_on_small_tables(spark, small_tables, name, fn, sql):
+def test_matches_expected_on_small_tables(spark, small_tables, name, fn, sql):
     con = duck(small_tables)
     assert compare_query(fn(spark, small_tables), con, sql) is None
 
 
 @pytest.mark.parametrize("name,fn,sql", [p for p in PAIRS if p[0] not in SLOW], ids=[p[0] for p in PAIRS if p[0] not in SLOW])
-def test_matches_reference_on_odd_tables(spark, odd_tables, name, fn, sql):
+def test_matches_expected_on_odd_tables(spark, odd_tables, name, fn, sql):
     con = duck(odd_tables)
     assert compare_query(fn(spark, odd_tables), con, sql) is None
 
