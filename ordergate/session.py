@@ -28,6 +28,12 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     # Wall-clock values are written without a zone; render instants in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state off the JVM heap, checkpointed as a changelog of the keys a
+    # micro-batch touched instead of full snapshots.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
