@@ -91,9 +91,10 @@ def write_load(spark: SparkSession, df: DataFrame, path: str, load_col: str, loa
     leaves one copy instead of two.  ``replace_all`` starts the dataset afresh.
     The incoming columns must match the data columns already stored.
     """
-    stored = existing_schema(spark, path)
-    if stored is not None and not replace_all:
-        check_append_schema(df, data_schema(stored, [load_col]))
+    if not replace_all:
+        stored = existing_schema(spark, path)
+        if stored is not None:
+            check_append_schema(df, data_schema(stored, [load_col]))
     writer = df.withColumn(load_col, F.lit(load_id)).write.partitionBy(load_col).mode("overwrite")
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
