@@ -205,10 +205,11 @@ def start_report_update(
             if previous is not None:
                 kept = previous.join(changed.select("province", "customer_bucket"), ["province", "customer_bucket"], "left_anti")
                 merged = kept.select(*BUCKET_COLUMNS).unionByName(changed)
+            merged = merged.persist()
             _write_batch(merged, bucket_root, batch_id)
-            current = spark.read.schema(BUCKET_TABLE).parquet(_batch_path(bucket_root, batch_id))
             touched = changed.select("province").distinct()
-            _write_batch(roll_up(current.join(touched, "province", "left_semi")), out + "/emitted", batch_id)
+            _write_batch(roll_up(merged.join(touched, "province", "left_semi")), out + "/emitted", batch_id)
+            merged.unpersist()
         finally:
             changed.unpersist()
 
@@ -223,9 +224,7 @@ def start_report_update(
 
 def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
