@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordergate import schemas
 from ordergate.functions.parse import normalize_status, to_amount, to_calendar_date, to_order_id, to_wall_clock
@@ -19,10 +20,27 @@ from ordergate.functions.rules import error_reason, rules_event_set
 ENVELOPE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
 
 # A payload must be one JSON object: text that opens with '{' and closes with '}'
-# (JSON white space around it allowed), whose outermost value has object keys, and
-# which is the only value in the text (wrapped in brackets it is a one-element array).
+# (JSON white space around it allowed) and that, wrapped in brackets, parses as an
+# array of exactly one object.  The wrapped parse is the only JSON parse per message:
+# concatenated objects, trailing text and truncation make it fail, and a list of
+# several objects gives more than one element.
 OBJECT_SHAPE = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 
+PAYLOAD_LIST = T.ArrayType(schemas.EVENT_PAYLOAD)
+
+
+def parse_payload(raw) -> Column:
+    """The payload parsed as a one-element list of the eight-string event struct."""
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), PAYLOAD_LIST)
+
+
+def is_single_object(raw, parsed: Column) -> Column:
+    """True when the text has an object's shape and parsed to exactly one element. Never NULL."""
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.coalesce(raw.rlike(OBJECT_SHAPE) & (F.size(parsed) == 1), F.lit(False))
+
+
 VALIDATED_COLUMNS = [
     "kafka_partition",
     "kafka_offset",
@@ -42,13 +60,6 @@ VALIDATED_COLUMNS = [
 ]
 
 
-def is_json_object(raw) -> Column:
-    """True when the text is present and parses as one JSON object. Never NULL."""
-    raw = F.col(raw) if isinstance(raw, str) else raw
-    single = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
-    return F.coalesce(raw.rlike(OBJECT_SHAPE) & F.json_object_keys(raw).isNotNull() & single, F.lit(False))
-
-
 def decode_events(envelopes: DataFrame) -> DataFrame:
     """Envelope position, UTF-8 payload text and its eight string fields; key dropped.
 
@@ -56,28 +67,27 @@ def decode_events(envelopes: DataFrame) -> DataFrame:
     that is a JSON string gives its text; null or missing gives NULL; any other
     JSON value gives its JSON text.
     """
-    raw = F.col("value").cast("string")
     with_raw = envelopes.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
-        raw.alias("raw_value"),
+        F.col("value").cast("string").alias("raw_value"),
     )
-    parsed = with_raw.withColumn("_ok", is_json_object("raw_value")).withColumn(
-        "_event", F.from_json("raw_value", schemas.EVENT_PAYLOAD)
-    )
-    fields = [F.when(F.col("_ok"), F.col(f"_event.{f}")).alias(f) for f in schemas.EVENT_FIELDS]
+    parsed = with_raw.withColumn("_list", parse_payload("raw_value"))
+    parsed = parsed.withColumn("_ok", is_single_object("raw_value", F.col("_list")))
+    event = F.element_at(F.col("_list"), 1)
+    fields = [F.when(F.col("_ok"), event[f]).alias(f) for f in schemas.EVENT_FIELDS]
     return parsed.select(*ENVELOPE_COLUMNS, "raw_value", *fields)
 
 
 def undecodable_events(envelopes: DataFrame) -> DataFrame:
     """Messages whose payload is missing or not one JSON object."""
-    raw = F.col("value").cast("string")
-    return envelopes.select(
+    with_raw = envelopes.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
-        raw.alias("raw_value"),
-    ).filter(~is_json_object("raw_value"))
+        F.col("value").cast("string").alias("raw_value"),
+    )
+    return with_raw.filter(~is_single_object("raw_value", parse_payload("raw_value")))
 
 
 def validate_events(decoded: DataFrame) -> DataFrame:
