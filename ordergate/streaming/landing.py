@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from ordergate.sinks.topic import append_envelopes
 
+BOUNDS = "partition int, _lo long, _hi long"
+
 
 def offset_portions(envelopes: DataFrame, portions: int) -> list[DataFrame]:
     """Split records into ``portions`` consecutive offset ranges per topic partition.
 
-    The per-partition bounds table has one row per topic partition, a size
-    fixed by the topic's configuration, so it is broadcast to the records.
+    The offset bounds are computed once and held as a small table with one row
+    per topic partition, a size fixed by the topic's configuration, so every
+    portion joins them by broadcast instead of aggregating the records again.
     """
-    bounds = envelopes.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    spark = envelopes.sparkSession
+    bounds_rows = envelopes.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi")).collect()
+    bounds = spark.createDataFrame(bounds_rows, BOUNDS)
     ranked = envelopes.join(F.broadcast(bounds), "partition").withColumn(
         "_portion",
         F.floor((F.col("offset") - F.col("_lo")) * F.lit(portions) / (F.col("_hi") - F.col("_lo") + F.lit(1))),
