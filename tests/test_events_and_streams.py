@@ -186,3 +186,12 @@ def test_one_entry_point_per_mode_with_its_own_checkpoint(spark, scratch):
     expected = rows_of(batch_report(events.validate_events(events.decode_events(env))))
     assert rows_of(jobs.last_complete_table(spark, os.path.join(out, "complete"))) == expected
     assert rows_of(jobs.last_update_rows(spark, os.path.join(out, "update"))) == expected
+
+
+def test_inspect_can_print_to_the_console(spark, scratch, capsys):
+    env = published(spark, scratch)
+    landing = os.path.join(scratch, "landing")
+    land(env, landing)
+    query = jobs.start_inspect(validated_stream(read_envelope_stream(spark, landing)), None,
+                               os.path.join(scratch, "ck_console"), console=True)
+    assert query.lastProgress["numInputRows"] == len(ROWS)
