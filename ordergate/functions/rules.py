@@ -40,9 +40,17 @@ class Rule:
         return ~F.coalesce(self.passes, F.lit(False))
 
 
-def amount_ok(col="amount") -> Column:
-    """Present and greater than zero (NaN and +Infinity count as greater). Never NULL."""
-    return F.coalesce(as_column(col) > 0, F.lit(False))
+def amount_ok(col="amount", finite_only: bool = False) -> Column:
+    """Present and greater than zero. Never NULL.
+
+    NaN and +Infinity count as greater than zero, as in Spark's ordering;
+    ``finite_only`` rejects them too.
+    """
+    c = as_column(col)
+    ok = c > 0
+    if finite_only:
+        ok = ok & ~F.isnan(c) & (c != float("inf"))
+    return F.coalesce(ok, F.lit(False))
 
 
 def date_ok(col="order_date") -> Column:
@@ -60,8 +68,8 @@ def order_id_ok(col="order_id") -> Column:
     return as_column(col).isNotNull()
 
 
-def amount_rule(col="amount") -> Rule:
-    return Rule(INVALID_AMOUNT, amount_ok(col))
+def amount_rule(col="amount", finite_only: bool = False) -> Rule:
+    return Rule(INVALID_AMOUNT, amount_ok(col, finite_only))
 
 
 def date_rule(col="order_date") -> Rule:

@@ -38,19 +38,29 @@ def latest_per_key(
     key: str = "order_id",
     version_col: str = "updated_at_ts",
     tie_breakers: list[str] | None = None,
+    keep_null_keys: bool = False,
 ) -> DataFrame:
-    """Keep one row per key: greatest version (NULL lowest), ties to the smallest other columns."""
+    """Keep one row per key: greatest version (NULL lowest), ties to the smallest other columns.
+
+    By default all rows with a NULL key form one group and collapse to one
+    row; with ``keep_null_keys`` they pass through untouched instead, since a
+    missing id says nothing about which rows are versions of each other.
+    """
     ties = TIE_BREAKERS if tie_breakers is None else tie_breakers
     order = [F.col(version_col).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ties]
     w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1).drop(
+    keyed = df.filter(F.col(key).isNotNull()) if keep_null_keys else df
+    latest = keyed.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1).drop(
         "_version_rank"
     )
+    if keep_null_keys:
+        latest = latest.unionByName(df.filter(F.col(key).isNull()))
+    return latest
 
 
-def latest_orders(typed: DataFrame) -> DataFrame:
-    """The latest version of every order id (all NULL ids form one group)."""
-    return latest_per_key(versioned_orders(typed))
+def latest_orders(typed: DataFrame, keep_null_keys: bool = False) -> DataFrame:
+    """The latest version of every order id (all NULL ids form one group unless kept apart)."""
+    return latest_per_key(versioned_orders(typed), keep_null_keys=keep_null_keys)
 
 
 def superseded_versions(typed: DataFrame) -> DataFrame:

@@ -42,17 +42,22 @@ def text_orders(text: DataFrame, require_rows: bool = True) -> DataFrame:
     return text.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.ORDER_TEXT_COLUMNS])
 
 
-def read_export_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_export_csv(
+    spark: SparkSession, path: str, columns: list[str] | None = None, strict_header: bool = False
+) -> DataFrame:
     """Read a headed order CSV by position as text, keeping every row.
 
     Cells are taken exactly as written: no inference pass, no whitespace
-    trimming; an empty unquoted cell reads as NULL.
+    trimming; an empty unquoted cell reads as NULL.  Columns beyond the
+    declared ones are ignored; with ``strict_header`` every file's header must
+    name exactly the declared columns, in order, or the read fails.
     """
     cols = columns or schemas.ORDER_TEXT_COLUMNS
     schema = schemas.T.StructType([schemas.T.StructField(c, schemas.S, True) for c in cols])
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", not strict_header)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -60,6 +65,6 @@ def read_export_csv(spark: SparkSession, path: str, columns: list[str] | None =
     )
 
 
-def read_typed_export_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_typed_export_csv(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
     """Typed scan of a headed order CSV (see :func:`typed_orders`)."""
-    return typed_orders(read_export_csv(spark, path))
+    return typed_orders(read_export_csv(spark, path, strict_header=strict_header))

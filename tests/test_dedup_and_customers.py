@@ -114,3 +114,10 @@ def test_duplicate_dimension_keys(spark):
     dim = spark.createDataFrame(CUSTOMERS + [(None, "Ghost", "Individual")], schemas.CUSTOMER)
     got = {r.customer_id: (r.rows, r.distinct_rows) for r in duplicate_rows_per_key(dim, "customer_id").collect()}
     assert got == {"C2": (2, 1), "C3": (2, 2), None: (2, 1)}
+
+
+def test_null_ids_can_pass_through_deduplication(spark):
+    typed = orders(spark, VERSIONS)
+    kept = latest_orders(typed, keep_null_keys=True).collect()
+    assert sum(1 for r in kept if r.order_id is None) == 2
+    assert len(kept) == 6

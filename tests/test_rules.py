@@ -121,3 +121,10 @@ def test_rules_stay_native(spark):
     plan = tagged._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert tagged.filter(F.col("error_reason") == "").count() == 1
+
+
+def test_finite_only_amount_rule(spark):
+    rows = [(1.0,), (float("nan"),), (float("inf"),), (None,), (0.0,)]
+    df = spark.createDataFrame(rows, "amount double")
+    got = [r.ok for r in df.select(amount_ok("amount", finite_only=True).alias("ok")).collect()]
+    assert got == [True, False, False, False, False]

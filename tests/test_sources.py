@@ -54,3 +54,14 @@ def test_preview_sorted_is_deterministic(spark):
     first = [tuple(r) for r in preview(df, 5, ["k", "v"]).collect()]
     assert first == [(0, 0), (0, 7), (0, 14), (0, 21), (0, 28)]
     assert preview(df, 10).count() == 10
+
+
+def test_strict_header_refuses_an_export_with_other_columns(spark, scratch):
+    path = write_csv(scratch, EXPORT)
+    assert read_typed_export_csv(spark, path).count() == 3
+    with pytest.raises(Exception, match="(?i)header|column"):
+        read_typed_export_csv(spark, path, strict_header=True).collect()
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    clean = "\r\n".join(",".join(line.split(",")[:7]) for line in EXPORT.split("\r\n") if line) + "\r\n"
+    assert read_typed_export_csv(spark, write_csv(good, clean), strict_header=True).count() == 3
