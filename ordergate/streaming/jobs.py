@@ -23,7 +23,7 @@ output instead of adding to it.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -291,7 +291,12 @@ def last_complete_table(spark: SparkSession, out: str, schema: T.StructType = RE
 
 
 def last_update_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The last emitted row of every province of an update-output report."""
+    """The last emitted row of every province of an update-output report.
+
+    An aggregation picks the row of the greatest batch id per province, so the
+    emitted rows of one province are combined on the map side, not gathered.
+    """
     emitted = spark.read.schema(REPORT_WITH_BATCH).parquet(out + "/emitted")
-    w = Window.partitionBy("province").orderBy(F.col("batch_id").desc())
-    return emitted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
+    metrics = schemas.REPORT_METRICS
+    last = emitted.groupBy("province").agg(F.max_by(F.struct(*metrics), "batch_id").alias("_last"))
+    return last.select("province", *[F.col(f"_last.{m}").alias(m) for m in metrics])
\ No newline at end of file

@@ -65,3 +65,10 @@ def test_injected_faults_are_caught(spark, odd_tables):
     planted = checked.filter(F.col("planted_fault").isNotNull())
     assert planted.count() > 0
     assert planted.filter(F.col("error_reason") == "").count() == 0
+
+
+def test_stage_counts_obey_their_laws(spark, odd_tables):
+    rows = {r.stage: r.rows for r in customer_queries.stage_counts(spark, odd_tables).collect()}
+    assert rows["valid_a"] + rows["invalid_a"] == rows["raw"] == tables.order_rows(spark, odd_tables).count()
+    assert rows["valid_b"] + rows["invalid_b"] == rows["deduplicated"]
+    assert rows["deduplicated"] == order_queries.dedup_latest_orders(spark, odd_tables).count()
