@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from ordergate.llm.storage import stored
 
 #: Runs that a word-level BPE with word ends always encodes alone, wherever they stand.
 PART = re.compile(r"[a-zß-öø-ɏ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
-MEMO_WORDS = 300_000
+MEMO_WORDS = 500_000
 CHUNK_CHARS = 2_000_000
 PIECE_SCHEMA = "doc_id {id_type}, piece int, start long, length int, token_ids binary"
 
@@ -89,6 +90,12 @@ class WordTokenizer:
         return [self._ids(t) if s else ids for t, s, ids in zip(texts, special, joined, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that a task starts with the words that earlier ones met."""
+    return WordTokenizer(definition)
+
+
 def _chunks(texts: list[str | None]) -> Iterator[slice]:
     """Slices of a batch with about CHUNK_CHARS characters each."""
     start = size = 0
@@ -114,7 +121,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def tokenize(batches):
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         for batch in batches:
             ids, texts = batch["doc_id"].tolist(), batch["text"].tolist()
             for part in _chunks(texts):
