@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -61,7 +62,7 @@ class Block:
     #: Per shingle (by place in ``shingles``) the windows it is the rarest of, and its offsets there.
     prefixes: dict[int, tuple[np.ndarray, np.ndarray]]
 
-    @property
+    @cached_property
     def shingle_sizes(self) -> list[int]:
         return sorted({min(SHINGLE, int(n)) for n in self.sizes})
 
@@ -108,9 +109,9 @@ def known_shingles(ids: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarra
 
 
 def word_numbers(text: str | None, block: Block) -> np.ndarray:
+    """The block's number of each word; 0 for words that no item has."""
     words = words_of(text)
-    number = block.numbers.get
-    return np.fromiter((number(w, 0) for w in words), np.int64, len(words))
+    return np.fromiter(map(block.numbers.get, words, repeat(0)), np.int64, len(words))
 
 
 def occurrences(ids: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
