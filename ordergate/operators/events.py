@@ -27,18 +27,21 @@ ENVELOPE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
 OBJECT_SHAPE = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 
 PAYLOAD_LIST = T.ArrayType(schemas.EVENT_PAYLOAD)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(raw) -> Column:
     """The payload parsed as a one-element list of the eight-string event struct."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), PAYLOAD_LIST)
+    return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), PAYLOAD_LIST, STRICT_JSON)
 
 
 def is_single_object(raw, parsed: Column) -> Column:
     """True when the text has an object's shape and parsed to exactly one element. Never NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.coalesce(raw.rlike(OBJECT_SHAPE) & (F.size(parsed) == 1), F.lit(False))
+    # A list ends at its first closing bracket, so text behind a stray one shows only inside an object.
+    whole = F.json_object_keys(F.concat(F.lit('{"v":'), raw, F.lit("}"))).isNotNull()
+    return F.coalesce(raw.rlike(OBJECT_SHAPE) & (F.size(parsed) == 1) & whole, F.lit(False))
 
 
 VALIDATED_COLUMNS = [
@@ -74,10 +77,10 @@ def decode_events(envelopes: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("raw_value"),
     )
     parsed = with_raw.withColumn("_list", parse_payload("raw_value"))
-    parsed = parsed.withColumn("_ok", is_single_object("raw_value", F.col("_list")))
-    event = F.element_at(F.col("_list"), 1)
-    fields = [F.when(F.col("_ok"), event[f]).alias(f) for f in schemas.EVENT_FIELDS]
-    return parsed.select(*ENVELOPE_COLUMNS, "raw_value", *fields)
+    # Exploding keeps later filters from copying the parse into themselves.
+    only = F.when(is_single_object("raw_value", F.col("_list")), F.col("_list"))
+    parsed = parsed.select(*ENVELOPE_COLUMNS, "raw_value", F.explode_outer(only).alias("_event"))
+    return parsed.select(*ENVELOPE_COLUMNS, "raw_value", *[F.col("_event")[f].alias(f) for f in schemas.EVENT_FIELDS])
 
 
 def undecodable_events(envelopes: DataFrame) -> DataFrame:
@@ -113,10 +116,20 @@ def valid_events(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("error_reason") == "")
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant's UTC date and time without a zone.
+
+    Counted from the epoch: a detour over local time would go wrong at clock changes.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def utc_iso(ts: Column) -> Column:
     """ISO 8601 text of an instant in UTC with microseconds and offset, whatever the session zone."""
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    wall = utc_wall_clock(ts).cast("string")
+    fraction = F.lpad(F.pmod(F.unix_micros(ts), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.substring(wall, 1, 10), F.lit("T"), F.substring(wall, 12, 8), F.lit("."), fraction, F.lit("+00:00"))
 
 
 def encode_events(text: DataFrame, key: str = "order_id", sent_at: _dt.datetime | Column | None = None) -> DataFrame:
@@ -158,7 +171,7 @@ def arrival_delay_seconds() -> Column:
     The arrival instant is turned into UTC wall-clock time first, so the
     result does not depend on the session time zone.
     """
-    arrival_utc = F.convert_timezone(None, F.lit("UTC"), F.col("kafka_timestamp"))
+    arrival_utc = utc_wall_clock(F.col("kafka_timestamp"))
     return F.timestamp_diff("MICROSECOND", F.col("updated_at_ts"), arrival_utc) / 1e6
 
 
@@ -167,7 +180,7 @@ def late_events(validated: DataFrame, max_delay_hours: float = 24.0) -> DataFram
     counted per province and UTC arrival day, with the longest delay in hours."""
     delayed = valid_events(validated).filter(F.col("updated_at_ts").isNotNull()).select(
         "province",
-        F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("kafka_timestamp"))).alias("arrival_date"),
+        F.to_date(utc_wall_clock(F.col("kafka_timestamp"))).alias("arrival_date"),
         (arrival_delay_seconds() / 3600.0).alias("delay_hours"),
     )
     late = delayed.filter(F.col("delay_hours") > max_delay_hours)

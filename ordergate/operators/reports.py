@@ -90,26 +90,18 @@ def sum_by(df: DataFrame, keys: list[str], measure: str = "amount", name: str =
     return df.groupBy(*keys).agg(F.sum(measure).alias(name))
 
 
-def exact_sum(col="amount", scale: int = 10) -> Column:
-    """Order-independent sum of a double column, rounded once to a double.
+def exact_sum(col="amount") -> Column:
+    """Sum of a double column in which every value counts, whatever its size.
 
-    Finite values are summed as decimals, so the result does not depend on the
-    order rows arrive in; NaN and infinities follow IEEE rules.  NULL for no
-    values.
+    Values from 0.001 to 10^12, where amounts lie, are summed as decimals, so their total does
+    not depend on the order of rows.  Smaller and larger ones don't fit such decimals
+    and are summed as doubles.  NaN and infinities follow IEEE rules.  NULL for no values.
     """
     c = as_column(col)
-    inf = float("inf")
-    finite = F.when(~F.isnan(c) & (F.abs(c) != inf), c)
-    decimal_sum = F.try_sum(finite.try_cast(f"decimal(38,{scale})")).cast("double")
-    nans = F.count_if(F.isnan(c))
-    pos = F.count_if(c == inf)
-    neg = F.count_if(c == -inf)
-    return (
-        F.when((nans > 0) | ((pos > 0) & (neg > 0)), F.lit(float("nan")))
-        .when(pos > 0, F.lit(inf))
-        .when(neg > 0, F.lit(-inf))
-        .otherwise(F.coalesce(decimal_sum, F.sum(finite)))
-    )
+    usual = F.abs(c).between(1e-3, 1e12) | (c == 0)
+    decimals = F.sum(F.when(usual, c).try_cast("decimal(38,15)")).cast("double")
+    others = F.sum(F.when(~usual, c))
+    return F.coalesce(decimals + others, decimals, others)
 
 
 def exact_sum_by(df: DataFrame, keys: list[str], measure: str = "amount", name: str = "total_amount") -> DataFrame:

@@ -292,8 +292,8 @@ WHERE variant_key IN (SELECT variant_key FROM keyed GROUP BY variant_key HAVING
 
 def synthesize_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """As many seeded stand-in orders as the export has rows, as export text."""
-    n = tables.order_rows(spark, tables_dir).count()
-    return synth.synthesize_orders(spark.range(1, n + 1), seed=seed)
+    export = tables.order_rows(spark, tables_dir)
+    return synth.synthesize_orders(export, export.count(), seed=seed)
 
 
 def inject_faults(spark: SparkSession, tables_dir: str, share: float = 0.125, seed: int = 42) -> DataFrame:

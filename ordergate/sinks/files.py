@@ -34,8 +34,9 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace ``path`` with one directory per value of ``by``."""
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    """Replace ``path`` with one directory per value of ``by``, whatever the session's overwrite mode."""
+    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -96,9 +97,7 @@ def write_load(spark: SparkSession, df: DataFrame, path: str, load_col: str, loa
         if stored is not None:
             check_append_schema(df, data_schema(stored, [load_col]))
     writer = df.withColumn(load_col, F.lit(load_id)).write.partitionBy(load_col).mode("overwrite")
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path)
 
 
 def read_loads(spark: SparkSession, path: str, schema: T.StructType, load_col: str) -> DataFrame:
@@ -128,6 +127,8 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("nullValue", CSV_NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
