@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordergate.functions.parse import normalize_status
 from ordergate.functions.rules import ERROR_REASON
 
 
@@ -44,3 +45,20 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
         keyed.join(spread.filter(F.col("_texts") > 1), "variant_key", "left_semi")
         .select("variant_key", column, "rows")
     )
+
+
+def status_spellings(raw: DataFrame, reported: DataFrame, column: str = "status") -> DataFrame:
+    """Every raw status text with its normalised form, its rows, and the reported rows of that form.
+
+    Both sides are counted before the join, which then holds one row per text.
+    NULL is a text of its own and equals NULL.
+    """
+    spellings = (
+        raw.groupBy(F.col(column).alias("status_raw"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("status", normalize_status("status_raw"))
+    )
+    in_reports = reported.groupBy(F.col(column).alias("_status")).agg(F.count(F.lit(1)).alias("_reported"))
+    return spellings.join(in_reports, F.col("status").eqNullSafe(F.col("_status")), "left").select(
+        "status_raw", "status", "rows", F.coalesce("_reported", F.lit(0)).alias("reported_rows")
+    )

@@ -14,6 +14,7 @@ from ordergate.plans.sql_common import (
     ENRICHED,
     LATEST,
     REPORT_METRICS,
+    STATUS_EXPR,
     TAGGED_FIRST,
     TAGGED_SECOND,
     VALIDATED,
@@ -214,3 +215,29 @@ def daily_province_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_PROVINCE_REPORT_SQL = f"""
 SELECT province, order_date, {REPORT_METRICS} FROM ({ENRICHED}) e GROUP BY province, order_date
 """
+
+
+def status_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which raw status spellings normalisation folds together, and how many rows of each reach the reports."""
+    return profile.status_spellings(tables.order_rows(spark, tables_dir), flows.enriched(spark, tables_dir))
+
+
+STATUS_SPELLING_REPORT_SQL = f"""
+SELECT r.status_raw, r.status, r.rows, coalesce(e.n, 0) AS reported_rows
+FROM (SELECT status AS status_raw, {expr(STATUS_EXPR, 'status')} AS status, count(*) AS rows FROM order_rows GROUP BY ALL) r
+LEFT JOIN (SELECT status, count(*) AS n FROM ({ENRICHED}) x GROUP BY status) e ON e.status IS NOT DISTINCT FROM r.status
+"""
+
+
+def customer_dim_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differing versions of one customer in the dimension, to settle before they multiply orders."""
+    return enrich.dimension_conflicts(tables.customer_rows(spark, tables_dir))
+
+
+CUSTOMER_DIM_CONFLICTS_SQL = """
+WITH versions AS (
+  SELECT customer_id, customer_name, customer_type, count(*) AS rows
+  FROM customer_rows WHERE customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM versions WHERE customer_id IN (SELECT customer_id FROM versions GROUP BY customer_id HAVING count(*) > 1)
+"""

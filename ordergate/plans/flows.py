@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordergate.functions.rules import split_invalid, split_valid
+from ordergate.functions.rules import amount_ok, date_ok, split_invalid, split_valid
 from ordergate.operators.dedup import latest_orders
 from ordergate.operators.enrich import enrich_orders
 from ordergate.operators.validation import tag_first_set, tag_second_set
@@ -40,13 +40,11 @@ def tagged_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_second_set(latest(spark, tables_dir), tables.customer_rows(spark, tables_dir))
 
 
-def valid_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_valid(tagged_second(spark, tables_dir))
-
-
 def invalid_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_invalid(tagged_second(spark, tables_dir))
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_orders(valid_second(spark, tables_dir), tables.customer_rows(spark, tables_dir))
+    """Valid latest orders with their customer; the inner join also checks that the customer exists."""
+    sound = latest(spark, tables_dir).filter(amount_ok("amount") & date_ok("order_date"))
+    return enrich_orders(sound, tables.customer_rows(spark, tables_dir), how="inner")

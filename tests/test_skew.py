@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordergate import schemas
 from ordergate.operators.dedup import latest_orders
 from ordergate.operators.enrich import enrich_orders
+from ordergate.plans import customer_queries
 from ordergate.sinks import files
 from ordergate.sources.orders import typed_orders
 
@@ -72,6 +75,34 @@ def test_hot_customer_join_is_split(spark):
         assert len(rows) == 30000
 
 
+@pytest.fixture(scope="module")
+def skewed_tables(spark):
+    folder = tempfile.mkdtemp(prefix="ordergate-skew-")
+    skewed_orders(spark).write.parquet(f"{folder}/order_rows.parquet")
+    customers = spark.range(0, 30000, 2).select(
+        F.format_string("C%09d", F.col("id")).alias("customer_id"),
+        F.lit("Tên").alias("customer_name"),
+        F.lit("Individual").alias("customer_type"),
+    )
+    customers.write.parquet(f"{folder}/customer_rows.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query,rows",
+    [
+        (customer_queries.tag_errors_b, 30000),
+        (customer_queries.orphan_orders, 10000),
+        (customer_queries.enrich_valid_orders, 20000),
+    ],
+)
+def test_hot_customer_is_split_in_whole_queries(spark, skewed_tables, query, rows):
+    with session_conf(spark, SKEW_CONF):
+        result = query(spark, skewed_tables)
+        assert len(result.collect()) == rows
+        assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_province_is_written_by_several_tasks(spark, scratch):
     conf = dict(SKEW_CONF, **{"spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true"})
     with session_conf(spark, conf):
