@@ -9,20 +9,20 @@ Each job has its own checkpoint and is restartable: offsets, state and sink
 commits are kept there, so a restart neither skips nor repeats input, and a
 restart with no new input emits nothing.
 
-Exact distinct customers across micro-batches need state that remembers the
-customers seen.  The report keeps that state per (province, customer bucket),
-where the bucket is a hash of the customer id: a province holding a large
-share of the stream is spread over many state keys and tasks instead of one
-ever-growing set, and bucket counts add up exactly because buckets never
-share a customer.  Each micro-batch then rolls the small bucket table (at most
-provinces x buckets rows) up to provinces in ``foreachBatch``; the rolled-up
-rows are written under the batch id, so a retried batch overwrites its own
-output instead of adding to it.
+The exact report counts a customer when the stream first shows it in a
+province.  Streaming deduplication remembers each (province, customer) pair
+under a key of its own, so no state value grows with the number of customers;
+the report itself is one small state row per province.  All state is in the
+checkpoint: a restart may write to another folder and still reports right
+totals.  Reports are written under the batch id, so a retried batch overwrites
+its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,26 +46,8 @@ INSPECT_COLUMNS = [
     "kafka_timestamp",
 ]
 
-# Customer buckets per province in the exact report state.
-DEFAULT_BUCKETS = 64
-
 PROCESSING_INTERVAL = "5 seconds"
 
-BUCKET_COLUMNS = ["province", "customer_bucket", "orders", "customers", "amount_sum", "amount_n", "paid", "cancelled"]
-
-BUCKET_TABLE = T.StructType(
-    [
-        T.StructField("province", T.StringType(), True),
-        T.StructField("customer_bucket", T.LongType(), True),
-        T.StructField("orders", T.LongType(), True),
-        T.StructField("customers", T.LongType(), True),
-        T.StructField("amount_sum", T.DoubleType(), True),
-        T.StructField("amount_n", T.LongType(), True),
-        T.StructField("paid", T.LongType(), True),
-        T.StructField("cancelled", T.LongType(), True),
-    ]
-)
-
 REPORT_WITH_BATCH = T.StructType(schemas.PROVINCE_REPORT.fields + [T.StructField("batch_id", T.LongType(), True)])
 
 APPROX_REPORT = T.StructType(
@@ -128,105 +110,60 @@ def start_valid_append(validated: DataFrame, path: str, checkpoint: str, once: b
 # --- exact province report ---------------------------------------------------------------------
 
 
-def bucketed_state(validated: DataFrame, buckets: int) -> DataFrame:
-    """Streaming aggregation keyed by (province, customer bucket) over valid events."""
-    valid = valid_events(validated).withColumn(
-        "customer_bucket", F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets))
-    )
-    return valid.groupBy("province", "customer_bucket").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.collect_set("customer_id").alias("customer_set"),
-        F.sum("amount").alias("amount_sum"),
-        F.count("amount").alias("amount_n"),
-        F.count_if(F.col("status") == reports.PAID).alias("paid"),
-        F.count_if(F.col("status") == reports.CANCELLED).alias("cancelled"),
-    )
-
+def distinct_in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeated rows within each Arrow batch."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
 
-def bucket_rows(state_rows: DataFrame) -> DataFrame:
-    """Replace each bucket's customer set by its size."""
-    return state_rows.withColumn("customers", F.size("customer_set").cast("long")).select(*BUCKET_COLUMNS)
 
+def first_sightings(valid: DataFrame) -> DataFrame:
+    """Each (province, customer) pair of a stream once, when it first appears.
 
-def roll_up(buckets: DataFrame) -> DataFrame:
-    """Bucket rows to province report rows."""
-    return buckets.groupBy("province").agg(
-        F.sum("orders").cast("long").alias("total_orders"),
-        F.sum("customers").cast("long").alias("total_customers"),
-        F.sum("amount_sum").alias("total_amount"),
-        (F.sum("amount_sum") / F.sum("amount_n")).alias("avg_amount"),
-        F.sum("paid").cast("long").alias("success_orders"),
-        F.sum("cancelled").cast("long").alias("failed_orders"),
+    Repeats are dropped within each Arrow batch before the shuffle, so a customer
+    with a large share of the events doesn't send them all to one task.
+    """
+    pairs = valid.filter(F.col("customer_id").isNotNull()).select("province", "customer_id")
+    return pairs.mapInArrow(distinct_in_batches, pairs.schema).dropDuplicates(["province", "customer_id"])
+
+
+def report_state(validated: DataFrame) -> DataFrame:
+    """The province report over valid events as one streaming aggregation."""
+    valid = valid_events(validated)
+    orders = valid.select("province", "amount", "status", F.lit(1).alias("_order"), F.lit(0).alias("_customer"))
+    customers = first_sightings(valid).select("province", F.lit(0).alias("_order"), F.lit(1).alias("_customer"))
+    return (
+        orders.unionByName(customers, allowMissingColumns=True)
+        .groupBy("province")
+        .agg(
+            F.sum("_order").alias("total_orders"),
+            F.sum("_customer").alias("total_customers"),
+            reports.total_amount(),
+            reports.avg_amount(),
+            reports.success_orders(),
+            reports.failed_orders(),
+        )
     )
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.coalesce(1).write.mode("overwrite").parquet(_batch_path(root, batch_id))
-
-
-def start_report_complete(
-    validated: DataFrame, out: str, checkpoint: str, once: bool = True, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
-    """After every micro-batch, write the whole province report under the batch id."""
+def _start_report(report: DataFrame, mode: str, out: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Write what the report emits for each micro-batch, at most a row per province, under its batch id."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(roll_up(bucket_rows(batch)), out, batch_id)
+        # Not coalesce(1), which would run the stateful stage in a single task.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    writer = (
-        bucketed_state(validated, buckets)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(emit)
-    )
+    writer = report.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(emit)
     return run(with_trigger(writer, once).start(), once)
 
 
-def start_report_update(
-    validated: DataFrame, out: str, checkpoint: str, once: bool = True, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
-    """After every micro-batch, write the current report rows of the provinces it changed.
+def start_report_complete(validated: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """After every micro-batch, write the whole province report."""
+    return _start_report(report_state(validated), "complete", out, checkpoint, once)
 
-    The streaming aggregation emits only changed buckets; the job keeps the
-    latest value of every bucket in a small table per batch id (beside the
-    output) so a changed province can be rolled up over all its buckets.
-    """
-    spark = validated.sparkSession
-    bucket_root = f"{out}/_buckets"
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        changed = bucket_rows(batch).persist()
-        try:
-            previous = _read_optional(spark, _batch_path(bucket_root, batch_id - 1), BUCKET_TABLE) if batch_id else None
-            merged = changed
-            if previous is not None:
-                kept = previous.join(changed.select("province", "customer_bucket"), ["province", "customer_bucket"], "left_anti")
-                merged = kept.select(*BUCKET_COLUMNS).unionByName(changed)
-            merged = merged.persist()
-            _write_batch(merged, bucket_root, batch_id)
-            touched = changed.select("province").distinct()
-            _write_batch(roll_up(merged.join(touched, "province", "left_semi")), out + "/emitted", batch_id)
-            merged.unpersist()
-        finally:
-            changed.unpersist()
-
-    writer = (
-        bucketed_state(validated, buckets)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(emit)
-    )
-    return run(with_trigger(writer, once).start(), once)
-
-
-def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+def start_report_update(validated: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """After every micro-batch, write the current report rows of the provinces it changed."""
+    return _start_report(report_state(validated), "update", out, checkpoint, once)
 
 
 # --- approximate province report ---------------------------------------------------------------
@@ -236,13 +173,8 @@ def start_report_approx(
     validated: DataFrame, out: str, checkpoint: str, once: bool = True, lg_k: int = reports.SKETCH_LG_K
 ) -> StreamingQuery:
     """Province report whose customer figure is a fixed-size sketch per province (complete output)."""
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
-
     state = reports.approx_group_report(valid_events(validated), ["province"], lg_k)
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(emit)
-    return run(with_trigger(writer, once).start(), once)
+    return _start_report(state, "complete", out, checkpoint, once)
 
 
 # --- one entry point per output mode ----------------------------------------------------------
@@ -296,7 +228,7 @@ def last_update_rows(spark: SparkSession, out: str) -> DataFrame:
     An aggregation picks the row of the greatest batch id per province, so the
     emitted rows of one province are combined on the map side, not gathered.
     """
-    emitted = spark.read.schema(REPORT_WITH_BATCH).parquet(out + "/emitted")
+    emitted = spark.read.schema(REPORT_WITH_BATCH).parquet(out)
     metrics = schemas.REPORT_METRICS
     last = emitted.groupBy("province").agg(F.max_by(F.struct(*metrics), "batch_id").alias("_last"))
     return last.select("province", *[F.col(f"_last.{m}").alias(m) for m in metrics])
\ No newline at end of file

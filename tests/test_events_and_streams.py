@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ordergate import schemas
@@ -130,18 +131,36 @@ def test_streaming_reports_equal_batch_across_batches_and_restarts(spark, scratc
     complete_out, update_out = os.path.join(scratch, "complete"), os.path.join(scratch, "update")
     for portion in (first, second):
         land(portion, landing)
-        jobs.start_report_complete(validated(), complete_out, os.path.join(scratch, "ck_complete"), buckets=4)
-        jobs.start_report_update(validated(), update_out, os.path.join(scratch, "ck_update"), buckets=4)
+        jobs.start_report_complete(validated(), complete_out, os.path.join(scratch, "ck_complete"))
+        jobs.start_report_update(validated(), update_out, os.path.join(scratch, "ck_update"))
     assert rows_of(jobs.last_complete_table(spark, complete_out)) == expected
     assert rows_of(jobs.last_update_rows(spark, update_out)) == expected
     report = {r.province: r for r in jobs.last_complete_table(spark, complete_out).collect()}
     assert report["Bắc Lạc"].total_customers == 1 and report["Bắc Lạc"].total_orders == 4
 
     emitted = spark.read.parquet(complete_out).select("batch_id").distinct().count()
-    jobs.start_report_complete(validated(), complete_out, os.path.join(scratch, "ck_complete"), buckets=4)
+    jobs.start_report_complete(validated(), complete_out, os.path.join(scratch, "ck_complete"))
     assert spark.read.parquet(complete_out).select("batch_id").distinct().count() == emitted
 
 
+def test_restarted_report_into_a_new_folder_keeps_its_totals(spark, scratch):
+    env = published(spark, scratch, repeat=2)
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    outs = [os.path.join(scratch, "before"), os.path.join(scratch, "after")]
+    for portion, out in zip(offset_portions(env, 2), outs):
+        land(portion, landing)
+        jobs.start_report_update(validated_stream(read_envelope_stream(spark, landing)), out, checkpoint)
+    expected = set(rows_of(batch_report(events.validate_events(events.decode_events(env)))))
+    assert jobs.last_update_rows(spark, outs[1]).count() > 0
+    assert set(rows_of(jobs.last_update_rows(spark, outs[1]))) <= expected
+
+
+def test_repeats_are_dropped_within_arrow_batches():
+    batch = pa.RecordBatch.from_pydict({"province": ["P", "P", None, None, "P"], "customer_id": ["a", "a", "a", "a", ""]})
+    got = [r for b in jobs.distinct_in_batches([batch, batch.slice(0, 0)]) for r in b.to_pylist()]
+    assert sorted((r["province"] or "-", r["customer_id"]) for r in got) == [("-", "a"), ("P", ""), ("P", "a")]
+
+
 def test_inspect_and_append_streams_write_each_event_once(spark, scratch):
     env = published(spark, scratch)
     landing = os.path.join(scratch, "landing")
