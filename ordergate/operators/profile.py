@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.functions.parse import normalize_status
@@ -11,8 +11,23 @@ from ordergate.functions.rules import ERROR_REASON
 
 def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row: per column, how many cells are NULL (typing failures included)."""
-    cols = columns or df.columns
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    return df.agg(*_null_counts(columns or df.columns))
+
+
+def _null_counts(columns: list[str]) -> list[Column]:
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+
+
+def observe_nulls(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach the null profile of ``df`` to the next action on it, which saves a pass of its own."""
+    observation = Observation()
+    return df.observe(observation, *_null_counts(df.columns)), observation
+
+
+def observed_null_profile(spark: SparkSession, observation: Observation, columns: list[str]) -> DataFrame:
+    """The row that :func:`null_profile` gives, from an observed action."""
+    counts = observation.get
+    return spark.createDataFrame([tuple(counts[c] for c in columns)], ", ".join(f"`{c}` long" for c in columns))
 
 
 def tagged_counts(tagged: DataFrame, total: str, valid: str, invalid: str, reason: str = ERROR_REASON) -> DataFrame:

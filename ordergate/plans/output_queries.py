@@ -137,10 +137,17 @@ SELECT province, {REPORT_METRICS} FROM ({ENRICHED}) e GROUP BY province ORDER BY
 # --- reconciliation of the enriched round trip --------------------------------------------------
 
 
+def enriched_figures(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
+    """Row count and exact total of the enriched orders, as gathered by writing them and as read back."""
+    path = _target(spark, tables_dir, f"{query}/enriched_orders")
+    observed, before = reconcile.observe_figures(flows.enriched(spark, tables_dir))
+    files.write_parquet(observed, path)
+    return reconcile.figures_from(spark, before, files.read_parquet(spark, path, schemas.ENRICHED_ORDER))
+
+
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the enriched orders before writing against the read-back copy."""
-    after = files.read_parquet(spark, write_enriched(spark, tables_dir, "reconcile_counts"), schemas.ENRICHED_ORDER)
-    return reconcile.compare_counts(flows.enriched(spark, tables_dir), after)
+    return reconcile.counts_check(enriched_figures(spark, tables_dir, "reconcile_counts"))
 
 
 RECONCILE_COUNTS_SQL = f"""
@@ -150,9 +157,7 @@ SELECT count(*) AS before, count(*) AS after, true AS match FROM ({ENRICHED}) e
 
 def reconcile_total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact total amount before writing against the read-back copy, within one millionth."""
-    path = write_enriched(spark, tables_dir, "reconcile_total_amount")
-    after = files.read_parquet(spark, path, schemas.ENRICHED_ORDER)
-    return reconcile.compare_totals(flows.enriched(spark, tables_dir), after)
+    return reconcile.totals_check(enriched_figures(spark, tables_dir, "reconcile_total_amount"))
 
 
 def reconcile_province_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
