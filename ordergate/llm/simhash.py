@@ -119,14 +119,12 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3, tile_rows: int =
     return cut.groupBy("block", "key", "low", "high").applyInPandas(links, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """One row per document: doc_id, fp (signed fingerprint) and component_id.
-
-    Documents are linked if their fingerprints differ in ``radius`` bits or fewer;
-    component_id is the smallest doc_id that links reach.  Rows with equal texts, ids or
-    both are kept apart in the result; null ids never name a component that has other ids.
-    """
-    prints = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprint_of(text, shingle_words).alias("fp")), "fingerprints")
+def _grouped(docs: DataFrame, text: str, doc_id: str, shingle_words: int, radius: int) -> DataFrame:
+    """One row per document: doc_id, text_hash, fp, root (names its group) and component_id."""
+    prints = stored(
+        docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), fingerprint_of(text, shingle_words).alias("fp")),
+        "fingerprints",
+    )
     groups = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "fingerprint-groups")
     roots = connected_components(fingerprint_links(groups.select("fp"), radius))
     rooted = stored(
@@ -134,17 +132,29 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         "fingerprint-roots",
     )
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    names = stored(rooted.join(named, "root").select("fp", "component_id"), "fingerprint-components")
-    return prints.join(names, "fp").select("doc_id", "fp", "component_id")
+    names = stored(rooted.join(named, "root").select("fp", "root", "component_id"), "fingerprint-components")
+    return prints.join(names, "fp")
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """One row per document: doc_id, fp (signed fingerprint) and component_id.
+
+    Documents are linked if their fingerprints differ in ``radius`` bits or fewer;
+    component_id is the smallest doc_id that links reach.  Rows with equal texts, ids or
+    both are kept apart in the result; null ids never name a component that has other ids.
+    """
+    return _grouped(docs, text, doc_id, shingle_words, radius).select("doc_id", "fp", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Keep the document with the smallest doc_id of every near-duplicate group, whole.
+    """Keep one document of every near-duplicate group, whole: that with the smallest doc_id.
 
-    Documents without an id can't be told apart by it and stay.  Rows that repeat an id
-    count once.
+    Groups are told apart by their texts, so different texts under one repeated id all stay.
+    A document without an id stays only if its group has none with an id.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, radius=radius)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = _grouped(docs, "text", "doc_id", shingle_words, radius)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = rows.groupBy("root").agg(F.min(order).alias("first")).select(F.struct("first.doc_id", "first.text_hash").alias("_document"))
+    # A struct with null fields equals itself, so rows without an id are matched too.
+    named = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
