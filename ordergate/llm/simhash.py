@@ -154,7 +154,8 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3
     """
     rows = _grouped(docs, "text", "doc_id", shingle_words, radius)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    kept = rows.groupBy("root").agg(F.min(order).alias("first")).select(F.struct("first.doc_id", "first.text_hash").alias("_document"))
+    kept = rows.groupBy("root").agg(F.min(order).alias("first")).select(F.struct("first.doc_id", "first.text_hash").alias("name"))
     # A struct with null fields equals itself, so rows without an id are matched too.
-    named = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
+    named = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("name"), F.struct(*docs.columns).alias("doc"))
+    # Repeated rows are merged before the shuffle, so one row's many copies never meet in a task.
+    return named.dropDuplicates(["name"]).join(kept, "name", "left_semi").select("doc.*")
