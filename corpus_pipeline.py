@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergate.llm import decontaminate, language, queries, secrets, simhash
+from ordergate.llm import decontaminate, language, packing, queries, secrets, simhash
 from ordergate.llm.storage import read_table, stored
 
 
@@ -40,8 +40,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens."""
-    return queries.packed_pieces(docs)
+    """Pack the documents into sequences of 4096 tokens; one row per piece with its token ids and place.
+
+    ``packing.token_sequences`` joins the pieces of each sequence.
+    """
+    packed = packing.pack_with_tokens(packing.tokenized_pieces(docs, queries.tokenizer_path()))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), checksum, "sequence_id", "offset", "token_ids")
 
 
 STAGES = [

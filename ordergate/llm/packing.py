@@ -226,12 +226,20 @@ def pack(pieces: DataFrame, capacity: int = 4096, partition_rows: int = 50_000,
     return result.select(*columns, "sequence_id", "offset")
 
 
-def token_sequences(pieces: DataFrame, packed: DataFrame) -> DataFrame:
-    """The packed sequences themselves: sequence_id and token_ids, joined in order of offset.
+def pack_with_tokens(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Pack pieces as ``pack`` does, and keep their token ids beside their places.
 
-    ``pieces`` has the token ids and ``packed`` the places; (doc_id, piece) names a piece.
+    Only numbers and lengths take part in the packing.  The places then join the pieces by
+    number, so null and repeated document ids do no harm, and no task holds many token ids.
     """
-    placed = pieces.select("doc_id", "piece", "token_ids").join(packed.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
+    # Stored with their numbers, which later reads could otherwise give differently.
+    numbered = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "numbered-pieces")
+    places = pack(numbered.select("number", "length"), capacity).select("number", "sequence_id", "offset")
+    return numbered.join(places, "number").drop("number")
+
+
+def token_sequences(packed: DataFrame) -> DataFrame:
+    """The sequences themselves: sequence_id and token_ids, the pieces' ids in order of offset."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "token_ids")))
     joined = F.aggregate(ordered, F.lit(b""), lambda done, x: F.concat(done, x["token_ids"]))
-    return placed.groupBy("sequence_id").agg(joined.alias("token_ids"))
+    return packed.groupBy("sequence_id").agg(joined.alias("token_ids"))

@@ -39,13 +39,11 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4096 tokens; one row per piece with its place."""
-    return packed_pieces(read_table(spark, tables_dir, "documents"))
+    """Pack all documents into sequences of 4096 tokens; one row per piece with its place.
 
-
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents, with a checksum of each piece's token ids."""
-    pieces = packing.tokenized_pieces(docs, tokenizer_path())
+    Token ids are left out, but for a checksum.
+    """
+    pieces = packing.tokenized_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path())
     packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
     return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
 

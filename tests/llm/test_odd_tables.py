@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ordergate.llm import queries
+from ordergate.llm import packing, queries
 from ordergate.llm.storage import read_table
 
 SCHEMAS = {
@@ -113,3 +114,17 @@ def test_pipeline_over_odd_tables(spark, odd):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, odd).collect()}
     # 1 repeats the benchmark; 3, 4 and 6 have no letters.
     assert kept == {None, 2, 5, 7, 8}
+
+
+def test_pipeline_returns_sequences_of_whole_documents(spark, odd):
+    pieces = corpus_pipeline.run(spark, odd)
+    rows = pieces.collect()
+    with open(queries.tokenizer_path(), encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    assert {bytes(r.token_ids) for r in rows if r.doc_id is None} == {tokenizer.encode(["a text that has no id at all"])[0] + b"\1\0\0\0"}
+    long = b"".join(bytes(r.token_ids) for r in sorted((r for r in rows if r.doc_id == 5), key=lambda r: r.start))
+    assert long == tokenizer.encode([LONG])[0] + b"\1\0\0\0"
+    sequences = {r.sequence_id: np.frombuffer(r.token_ids, "<u4") for r in packing.token_sequences(pieces).collect()}
+    assert sum(map(len, sequences.values())) == sum(r.length for r in rows) and max(map(len, sequences.values())) <= 4096
+    for r in rows:
+        assert sequences[r.sequence_id][r.offset : r.offset + r.length].tobytes() == bytes(r.token_ids)
