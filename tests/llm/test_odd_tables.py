@@ -128,3 +128,9 @@ def test_pipeline_returns_sequences_of_whole_documents(spark, odd):
     assert sum(map(len, sequences.values())) == sum(r.length for r in rows) and max(map(len, sequences.values())) <= 4096
     for r in rows:
         assert sequences[r.sequence_id][r.offset : r.offset + r.length].tobytes() == bytes(r.token_ids)
+
+
+def test_unlabelled_documents_with_letters_are_kept(spark, odd):
+    docs = read_table(spark, odd, "documents").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "2", "5", "7", "8", "None"]
