@@ -2,8 +2,8 @@
 
 Every run of text in a paragraph earns points for its length and its commas, less the share of
 it that is link text.  The points go to the element around the paragraph, and half of them to
-the next one up.  The best container is kept together with those of its siblings that
-carry content too.  Elements that never belong to an article (navigation, forms, scripts, and
+the next one up.  The best container is kept together with the text beside it, unless that is
+mostly links; beside an <article> or <main>, only what scores well too is kept.  Elements that never belong to an article (navigation, forms, scripts, and
 whatever calls itself an advert, a sidebar or a comment) are left out from the start.
 """
 
@@ -191,9 +191,14 @@ def main_text(html: str | None) -> str:
     for element in range(1, count):
         sibling = best > 0 and page.parents[element] == page.parents[best]
         if sibling and length[element] and linked[element] < length[element] / 2:
-            kept[element] = kept[element] or score[element] >= score[best] / 5 or (not whole and page.tags[element] in PARAGRAPHS)
+            kept[element] = kept[element] or not whole or score[element] >= score[best] / 5
         kept[element] = kept[element] or kept[page.parents[element]]
-    return "\n\n".join(text for run, text in blocks if kept[run.element])
+
+    def beside(run: Run, text: str) -> bool:
+        """Whether text stands next to the best container without an element of its own."""
+        return not whole and run.element == page.parents[best] and run.linked < len(text) / 2
+
+    return "\n\n".join(text for run, text in blocks if kept[run.element] or beside(run, text))
 
 
 def main_text_of(html: str) -> Column:
