@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,8 @@ class Layout:
 
     Either ``fields`` lists (role, field) for records with a field per turn, or ``items`` names
     a list of turns whose elements hold the role in ``role`` and the text in ``text``.  Role
-    names in ``roles`` are replaced.
+    names in ``roles`` are replaced.  With both, the fields' turns come first, but for those
+    whose text the list has too.
     """
 
     name: str
@@ -47,7 +48,8 @@ class Layout:
 
     @property
     def paths(self) -> tuple[str, ...]:
-        return (f"{self.items}[].{self.role}", f"{self.items}[].{self.text}") if self.items else tuple(f for _, f in self.fields)
+        listed = (f"{self.items}[].{self.role}", f"{self.items}[].{self.text}") if self.items else ()
+        return tuple(f for _, f in self.fields) + listed
 
     @property
     def fingerprint(self) -> str:
@@ -55,7 +57,7 @@ class Layout:
 
 
 SPEAKERS = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"), ("model", "assistant"))
-LAYOUTS = (
+COMPLETE = (
     Layout("messages", items="messages", role="role", text="content"),
     Layout("speakers", items="conversations", role="from", text="value", roles=SPEAKERS),
     Layout("prompt and completion", (("user", "prompt"), ("assistant", "completion"))),
@@ -63,10 +65,22 @@ LAYOUTS = (
     Layout("question and answer", (("user", "question"), ("assistant", "answer"))),
     Layout("instruction", (("user", "instruction"), ("assistant", "output"))),
     Layout("instruction with input", (("user", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Layout("instruction with system", (("system", "system"), ("user", "instruction"), ("assistant", "output"))),
 )
 
 
+def _variants(layout: Layout) -> list[Layout]:
+    """The layout, and the same with a field more or less, as records of one source often differ."""
+    system = (("system", "system"),)
+    if layout.items:
+        more = {"": (), " with system": system, " with prompt": (("user", "prompt"),), " with system and prompt": (*system, ("user", "prompt"))}
+        return [replace(layout, name=layout.name + name, fields=fields) for name, fields in more.items()]
+    answered = [layout, replace(layout, name=f"{layout.name}, unanswered", fields=layout.fields[:-1])]
+    return answered + [replace(x, name=f"{x.name}, with system", fields=system + x.fields) for x in answered]
+
+
+LAYOUTS = tuple(variant for layout in COMPLETE for variant in _variants(layout))
+
+
 def _has_path(schema: T.StructType, path: str) -> bool:
     top, _, inner = path.partition("[].")
     if top not in schema.names:
@@ -88,8 +102,9 @@ def fingerprint_of(schema: T.StructType, layouts: tuple[Layout, ...] = LAYOUTS)
 
 
 def _turns(layout: Layout) -> Column:
-    if layout.fields:
-        return F.array(*[F.struct(F.lit(role).alias("role"), F.col(name).alias("text")) for role, name in layout.fields])
+    single = F.array(*[F.struct(F.lit(role).alias("role"), F.col(name).alias("text")) for role, name in layout.fields])
+    if not layout.items:
+        return single
 
     def turn(item: Column) -> Column:
         role = item.getField(layout.role)
@@ -97,7 +112,10 @@ def _turns(layout: Layout) -> Column:
             role = F.when(item.getField(layout.role) == name, known).otherwise(role)
         return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(item.getField(layout.text), F.lit("")).alias("text"))
 
-    return F.transform(layout.items, turn)
+    listed = F.transform(layout.items, turn)
+    if not layout.fields:
+        return listed
+    return F.concat(F.filter(single, lambda own: ~F.exists(listed, lambda x: x["text"] == own["text"])), listed)
 
 
 def with_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, into: str = "turns") -> DataFrame:
