@@ -118,16 +118,18 @@ def train(
 ) -> LanguageModel:
     """Learn a model from labelled documents; rows with a null text or label are left out.
 
-    Each language contributes about ``max_docs_per_language`` documents at most (chosen by
-    a hash of the text, so the choice is repeatable) and keeps its ``max_units`` most
-    frequent words and n-grams of each size.  Both bound the size of the model.
+    Each language contributes about ``max_docs_per_language`` different texts at most (chosen
+    by a hash of the text, so the choice is repeatable), each once, and keeps its ``max_units``
+    most frequent words and n-grams of each size.  Both bound the size of the model.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Hashes tell texts apart here, so the texts themselves stay in place.
+    different = rows.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
+    totals = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not totals:
         return LanguageModel([], {})
     share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, max_docs_per_language / n))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct()
     counts = (
         sample.select("lang", "text")
         .mapInPandas(_count_units, "lang string, kind int, unit string, n long")
