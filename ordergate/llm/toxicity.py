@@ -151,16 +151,19 @@ def train(
 
     Uses at most ``max_docs`` labelled documents, chosen by a hash of the id, and the
     ``max_features`` features that speak most for toxicity and occur in at least
-    ``least_docs`` toxic documents.  Null ids, texts and labels are left out.
+    ``least_docs`` toxic documents.  Null ids, texts and labels are left out.  An id counts
+    once: it is toxic if any of its labels says so, and has the first of its texts in order.
     """
     chosen = (
         labels.where("doc_id is not null and toxic in (0, 1)")
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_docs)
     )
     # The labels number max_docs at most, so they can go to every task; the texts stay in place.
-    sample = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    labelled = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    sample = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, 20.0 if sizes.get(1) else -20.0)
