@@ -7,14 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergate.llm import chat_format, decontaminate, language, main_text, neighbours, packing, secrets, simhash, toxicity, warc
+from ordergate.llm import chat_format, decontaminate, language, main_text, neighbours, packing, secrets, sentence_pieces, simhash, toxicity, warc
 from ordergate.llm.storage import new_path, read_table
 
 VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _checksum_share(parts: int) -> Column:
@@ -121,3 +122,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = joined(F.filter("spans", lambda s: s["kind"].isin(kinds)))
     return found.select("doc_id", *map(count, kinds), F.sha2(base, 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as counts and digests."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", sentence_pieces.encoded(docs, "text", tokenizer_path(PIECE_MODEL)).alias("found"))
+    return found.select(
+        "doc_id",
+        F.floor(F.octet_length("found.ids") / 4).alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
+        "found.same_as_library",
+    )
