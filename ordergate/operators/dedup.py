@@ -11,7 +11,7 @@ and never ships all its rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.parse import normalize_status, to_wall_clock
@@ -58,6 +58,20 @@ def latest_per_key(
     return latest
 
 
+def precedence(version_col: str = "updated_at_ts", tie_breakers: list[str] | None = None) -> Column:
+    """A struct whose minimum belongs to the row that :func:`latest_per_key` keeps.
+
+    Aggregations and streaming state can thus pick the latest version without a window.  Its
+    last fields are the tie-breakers themselves.
+    """
+    ties = TIE_BREAKERS if tie_breakers is None else tie_breakers
+    before_end = F.timestamp_diff("SECOND", F.col(version_col), F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"))
+    parts = [F.col(version_col).isNull().alias("_no_time"), before_end.alias("_age")]
+    for c in ties:
+        parts += [F.col(c).isNull().alias(f"_no_{c}"), F.col(c)]
+    return F.struct(*parts)
+
+
 def latest_orders(typed: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     """The latest version of every order id (all NULL ids form one group unless kept apart)."""
     return latest_per_key(versioned_orders(typed), keep_null_keys=keep_null_keys)

@@ -17,7 +17,7 @@ from ordergate.functions.parse import normalize_status as normalize_status_col
 from ordergate.functions.parse import to_amount, to_order_id
 from ordergate.functions.rules import amount_ok, custom_rule, date_ok, province_ok
 from ordergate.functions.tiers import order_level
-from ordergate.operators import dedup, profile, reports, synth, validation
+from ordergate.operators import dedup, profile, reports, synth, transitions, validation
 from ordergate.plans import flows
 from ordergate.plans.sql_common import (
     AMOUNT_EXPR,
@@ -299,3 +299,25 @@ def synthesize_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
 def inject_faults(spark: SparkSession, tables_dir: str, share: float = 0.125, seed: int = 42) -> DataFrame:
     """The export with a share of rows corrupted by planted faults, each row naming its fault."""
     return synth.inject_faults(tables.order_rows(spark, tables_dir), share=share, seed=seed)
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, in how many orders and after how many hours orders changed from one status to another."""
+    return transitions.status_transitions(flows.typed(spark, tables_dir))
+
+
+# The newest version per order id and update time.
+TIMED_VERSIONS_SQL = f"""
+SELECT * FROM ({VERSIONED}) v WHERE order_id IS NOT NULL AND updated_at_ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id, updated_at_ts ORDER BY customer_id ASC NULLS LAST,
+  province ASC NULLS LAST, amount ASC NULLS LAST, status ASC NULLS LAST, order_date ASC NULLS LAST) = 1
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+SELECT from_status, to_status, count(*) AS changes, count(DISTINCT order_id) AS orders,
+       avg(date_diff('second', before, updated_at_ts) / 3600.0) AS avg_hours
+FROM (
+  SELECT order_id, updated_at_ts, status AS to_status, lag(status) OVER w AS from_status, lag(updated_at_ts) OVER w AS before
+  FROM ({TIMED_VERSIONS_SQL}) t WINDOW w AS (PARTITION BY order_id ORDER BY updated_at_ts)
+) s WHERE before IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY from_status, to_status
+"""
