@@ -39,9 +39,14 @@ class NumberedLoads:
         self._write(rows, f"loads/{LOAD}={number}")
 
     def rewrite(self, rows: DataFrame, number: int) -> None:
-        """Let ``rows`` stand for everything up to load ``number``."""
+        """Let ``rows`` stand for everything up to load ``number``; nothing if that is done already."""
+        if number > self.last_whole(rows.sparkSession):
+            self.write_whole(rows, number)
+            self.publish(rows.sparkSession, number)
+
+    def write_whole(self, rows: DataFrame, number: int) -> None:
+        """Store what :meth:`publish` will let stand for everything up to load ``number``."""
         self._write(rows, f"whole/{LOAD}={number}")
-        self.publish(rows.sparkSession, number)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -60,24 +65,28 @@ class NumberedLoads:
         return -1 if last is None else last
 
     def _read(self, spark: SparkSession, table: str) -> DataFrame:
-        layout = partitioned_layout(self.schema, list(self.by))
+        layout = partitioned_layout(self.schema, list(self.by)).add(LOAD, T.LongType())
         try:
-            rows = spark.read.schema(layout.add(LOAD, T.LongType())).parquet(f"{self.path}/{table}")
+            rows = spark.read.schema(layout).parquet(f"{self.path}/{table}")
         except AnalysisException:
-            return spark.createDataFrame([], layout.add(LOAD, T.LongType()).add("file", T.StringType()))
-        return rows.select("*", F.col("_metadata.file_path").alias("file"))
+            return spark.createDataFrame([], layout.add("file", T.StringType()).add("file_size", T.LongType()))
+        return rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the number of their load and the file that holds them.
+    def whole(self, spark: SparkSession, number: int) -> DataFrame:
+        return self._read(spark, "whole").where(F.col(LOAD) == number)
 
-        Columns in ``by`` come last before those, as text.
-        """
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """All rows, with their load's number and the path and size of the file that holds them."""
         last = self.last_whole(spark)
         later = self._read(spark, "loads").where(F.col(LOAD) > last)
-        return later if last < 0 else self._read(spark, "whole").where(F.col(LOAD) == last).unionByName(later)
+        return later if last < 0 else self.whole(spark, last).unionByName(later)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows.  Columns in ``by`` come last, as text."""
+        return self.stored(spark).select(*partitioned_layout(self.schema, list(self.by)).fieldNames())
 
     def current(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """For every value of ``keys`` the row that the latest load brought (one, if it brought several)."""
         rest = [c for c in self.schema.fieldNames() if c not in keys]
-        latest = self.read(spark).groupBy(*keys).agg(F.max_by(F.struct(*rest), LOAD).alias("_latest"))
+        latest = self.stored(spark).groupBy(*keys).agg(F.max_by(F.struct(*rest), LOAD).alias("_latest"))
         return latest.select(*keys, "_latest.*").select(*self.schema.fieldNames())

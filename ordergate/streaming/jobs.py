@@ -31,6 +31,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordergate import schemas
 from ordergate.operators import reports
 from ordergate.operators.events import valid_events
+from ordergate.sinks.loads import NumberedLoads
 from ordergate.streaming.source import validated_stream
 
 INSPECT_COLUMNS = [
@@ -94,17 +95,20 @@ def start_inspect(
     return run(with_trigger(writer, once).start(), once)
 
 
+def appended_events(path: str) -> NumberedLoads:
+    """The dataset of :func:`start_valid_append`, in one directory per province."""
+    return NumberedLoads(path, schemas.VALIDATED_EVENT, ("province",))
+
+
 def start_valid_append(validated: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Valid events appended to Parquet by province; the file sink's log makes output exactly-once."""
-    writer = (
-        valid_events(validated)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("province")
-    )
-    return run(with_trigger(writer, once).start(), once)
+    """Valid events appended by province.
+
+    Each micro-batch is one load of the dataset, so a retried one replaces its own files, and the
+    dataset can be compacted while the stream goes on.
+    """
+    dataset = appended_events(path)
+    writer = valid_events(validated).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return run(with_trigger(writer.foreachBatch(dataset.write), once).start(), once)
 
 
 # --- exact province report ---------------------------------------------------------------------

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from ordergate.plans import customer_queries, event_queries, jobs, order_queries, output_queries, stream_queries
+from ordergate.plans import customer_queries, event_queries, jobs, merge_queries, order_queries, output_queries, stream_queries
 from tests.compare import compare_query, duck
 
-MODULES = [order_queries, customer_queries, event_queries, output_queries, jobs, stream_queries]
+MODULES = [order_queries, customer_queries, event_queries, output_queries, jobs, stream_queries, merge_queries]
 
 
 def paired_queries():
@@ -26,7 +26,7 @@ def paired_queries():
 
 PAIRS = paired_queries()
 SLOW = {"stream_events_inspect", "stream_valid_append", "stream_report_update", "stream_report_complete",
-        "stream_report_resume", "order_quality_batch", "order_customer_report"}
+        "stream_report_resume", "stream_order_customer_report", "order_quality_batch", "order_customer_report"}
 
 
 def test_every_expected_sql_has_a_query():
