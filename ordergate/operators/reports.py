@@ -90,24 +90,6 @@ def sum_by(df: DataFrame, keys: list[str], measure: str = "amount", name: str =
     return df.groupBy(*keys).agg(F.sum(measure).alias(name))
 
 
-def exact_sum(col="amount") -> Column:
-    """Sum of a double column in which every value counts, whatever its size.
-
-    Values from 0.001 to 10^12, where amounts lie, are summed as decimals, so their total does
-    not depend on the order of rows.  Smaller and larger ones don't fit such decimals
-    and are summed as doubles.  NaN and infinities follow IEEE rules.  NULL for no values.
-    """
-    c = as_column(col)
-    usual = F.abs(c).between(1e-3, 1e12) | (c == 0)
-    decimals = F.sum(F.when(usual, c).try_cast("decimal(38,15)")).cast("double")
-    others = F.sum(F.when(~usual, c))
-    return F.coalesce(decimals + others, decimals, others)
-
-
-def exact_sum_by(df: DataFrame, keys: list[str], measure: str = "amount", name: str = "total_amount") -> DataFrame:
-    return df.groupBy(*keys).agg(exact_sum(measure).alias(name))
-
-
 def sorted_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """Ascending byte-order sort, NULL first."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
