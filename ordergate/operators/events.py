@@ -44,6 +44,49 @@ def is_single_object(raw, parsed: Column) -> Column:
     return F.coalesce(raw.rlike(OBJECT_SHAPE) & (F.size(parsed) == 1) & whole, F.lit(False))
 
 
+# A string, a sign, a number or word, or white space of a JSON text.
+JSON_TOKEN = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{},:]|[^ \t\r\n"\[\]{},:]++|[ \t\r\n]++'
+OTHER_THAN_STRING = r'"[ \t\r\n]*:[ \t\r\n]*[^" \t\r\n]'
+
+
+def object_members(raw) -> Column:
+    """The members of a JSON object's text: an array of name and source, in their order.
+
+    The source is a value's text exactly as written, so numbers keep their digits.  Only for
+    texts that are one JSON object.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit("").alias("before"), F.array().cast("array<string>").alias("names"), F.array().cast("array<string>").alias("sources")
+    )
+
+    def step(seen: Column, token: Column) -> Column:
+        depth = seen["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        # Outside of nested values, a colon ends a name, and a comma or the last brace a value.
+        colon = (seen["depth"] == 1) & (token == ":") & (F.size(seen["names"]) == F.size(seen["sources"]))
+        ends = ((seen["depth"] == 1) & (token == ",")) | ((depth == 0) & (F.size(seen["names"]) > F.size(seen["sources"])))
+        text = F.btrim(seen["before"], F.lit(" \t\r\n"))
+        opens = (seen["depth"] == 0) & (token == "{")
+        return F.struct(
+            depth.alias("depth"),
+            F.when(colon | ends | opens, "").otherwise(F.concat(seen["before"], token)).alias("before"),
+            F.when(colon, F.array_append(seen["names"], text)).otherwise(seen["names"]).alias("names"),
+            F.when(ends, F.array_append(seen["sources"], text)).otherwise(seen["sources"]).alias("sources"),
+        )
+
+    tokens = F.regexp_extract_all(raw, F.lit(JSON_TOKEN), F.lit(0))
+    # The names are JSON strings; parsing them together undoes their escapes.
+    names = lambda found: F.from_json(F.concat(F.lit("["), F.array_join(found["names"], ","), F.lit("]")), "array<string>")
+    pair = lambda name, source: F.named_struct(F.lit("name"), name, F.lit("source"), source)
+    return F.aggregate(tokens, start, step, lambda found: F.zip_with(names(found), found["sources"], pair))
+
+
+def _source_of(members: Column, name: str) -> Column:
+    """The source of the last member of this name if it is neither a string nor null."""
+    found = F.try_element_at(F.filter(members, lambda m: m["name"] == name), F.lit(-1))["source"]
+    return F.when(~found.startswith('"') & (found != "null"), found)
+
+
 VALIDATED_COLUMNS = [
     "kafka_partition",
     "kafka_offset",
@@ -68,7 +111,7 @@ def decode_events(envelopes: DataFrame) -> DataFrame:
 
     A payload that is not one JSON object yields eight NULL fields.  A member
     that is a JSON string gives its text; null or missing gives NULL; any other
-    JSON value gives its JSON text.
+    JSON value gives its JSON text exactly as written.
     """
     with_raw = envelopes.select(
         F.col("partition").alias("kafka_partition"),
@@ -78,9 +121,41 @@ def decode_events(envelopes: DataFrame) -> DataFrame:
     )
     parsed = with_raw.withColumn("_list", parse_payload("raw_value"))
     # Exploding keeps later filters from copying the parse into themselves.
-    only = F.when(is_single_object("raw_value", F.col("_list")), F.col("_list"))
-    parsed = parsed.select(*ENVELOPE_COLUMNS, "raw_value", F.explode_outer(only).alias("_event"))
-    return parsed.select(*ENVELOPE_COLUMNS, "raw_value", *[F.col("_event")[f].alias(f) for f in schemas.EVENT_FIELDS])
+    single = is_single_object("raw_value", F.col("_list"))
+    # The parser prints numbers and nested values anew, so messages that hold any are also read as written.
+    written = F.when(single & F.col("raw_value").rlike(OTHER_THAN_STRING), object_members("raw_value"))
+    parsed = parsed.select(*ENVELOPE_COLUMNS, "raw_value", written.alias("_members"), F.explode_outer(F.when(single, F.col("_list"))).alias("_event"))
+    fields = [F.coalesce(_source_of(F.col("_members"), f), F.col("_event")[f]).alias(f) for f in schemas.EVENT_FIELDS]
+    return parsed.select(*ENVELOPE_COLUMNS, "raw_value", *fields)
+
+
+def _json_type(source: Column) -> Column:
+    """The JSON type of a value's source text, told by its first sign."""
+    first = F.substring(source, 1, 1)
+    return (
+        F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number")
+    )
+
+
+def event_schema_drift(envelopes: DataFrame) -> DataFrame:
+    """Which members the messages really carry, by name and JSON type, against the declared fields.
+
+    A declared field that a message lacks counts as 'missing'.  Undecodable messages count nowhere.
+    """
+    raw = envelopes.select("timestamp", F.col("value").cast("string").alias("raw_value"))
+    decodable = raw.where(is_single_object("raw_value", parse_payload("raw_value"))).withColumn("_members", object_members("raw_value"))
+    entry = lambda name, json_type: F.named_struct(F.lit("field"), name, F.lit("json_type"), json_type)
+    names = F.transform("_members", lambda m: m["name"])
+    missing = F.transform(F.array_except(F.array(*map(F.lit, schemas.EVENT_FIELDS)), names), lambda name: entry(name, F.lit("missing")))
+    found = F.array_distinct(F.transform("_members", lambda m: entry(m["name"], _json_type(m["source"]))))
+    entries = decodable.select("timestamp", F.explode(F.concat(found, missing)).alias("_entry"))
+    return entries.groupBy("_entry.field", "_entry.json_type").agg(
+        F.first(F.col("_entry.field").isin(schemas.EVENT_FIELDS)).alias("declared"),
+        F.count(F.lit(1)).alias("messages"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
 
 
 def undecodable_events(envelopes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordergate.operators import events, reports
 from ordergate.operators.reconcile import key_coverage
-from ordergate.plans.sql_common import DECODED, REPORT_METRICS, TYPED_ORDERS, VALIDATED
+from ordergate.plans.sql_common import DECODED, EVENT_FIELDS, REPORT_METRICS, TYPED_ORDERS, VALIDATED
 from ordergate.session import dataset_tag, job_dir
 from ordergate.sinks import files, topic
 from ordergate.sources import tables
@@ -41,6 +41,29 @@ WHERE NOT CASE WHEN coalesce(json_valid(decode(value)), false) THEN json_type(de
 """
 
 
+def event_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members that messages carry by name and JSON type: new, missing and retyped fields show up here."""
+    return events.event_schema_drift(tables.order_events(spark, tables_dir))
+
+
+EVENT_SCHEMA_DRIFT_SQL = f"""
+WITH messages AS (
+  SELECT decode(value) AS raw, "timestamp" AS seen FROM order_events
+  WHERE CASE WHEN coalesce(json_valid(decode(value)), false) THEN json_type(decode(value)) = 'OBJECT' ELSE false END
+), carried AS (
+  SELECT DISTINCT rowid, name AS field, seen,
+         CASE json_type(raw, '$."' || name || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+              WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM (SELECT row_number() OVER () AS rowid, raw, seen, unnest(json_keys(raw)) AS name FROM messages) k
+), missing AS (
+  SELECT name AS field, seen, 'missing' AS json_type FROM messages, (SELECT unnest({EVENT_FIELDS}) AS name) d
+  WHERE NOT list_contains(json_keys(raw), name)
+)
+SELECT field, json_type, list_contains({EVENT_FIELDS}, field) AS declared, count(*) AS messages, min(seen) AS first_seen, max(seen) AS last_seen
+FROM (SELECT field, seen, json_type FROM carried UNION ALL SELECT field, seen, json_type FROM missing) m GROUP BY field, json_type
+"""
+
+
 def event_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Province report over valid events, computed as one batch: what every streaming report must reach."""
     valid = events.valid_events(validate_events(spark, tables_dir))

@@ -85,6 +85,30 @@ def test_undecodable_payloads_fail_all_four_rules(spark):
     assert undecodable == [1, 2, 3, 4, 5, 7, 8]
 
 
+def test_json_values_other_than_strings_keep_their_source(spark):
+    # Made-up payloads with retyped, nested and repeated members.
+    values = {
+        b'{"amount": 1.50, "status":1e5 , "province":[1,2.50], "order_id":12345678901234567890123}': ("12345678901234567890123", "[1,2.50]", "1.50", "1e5"),
+        b'{"amount" : {"a":  "}:,", "b":[{}]}\n,"status":true,"province":null,"order_id":"a\\"b:1,"}': ('a"b:1,', None, '{"a":  "}:,", "b":[{}]}', "true"),
+        b'{"amount":1.0,"amount":"x","status":"y","status":2.0,"pro\\u0076ince":-0.0}': (None, "-0.0", "x", "2.0"),
+        b" {  } ": (None, None, None, None),
+        b'{"amount": 1.50': (None, None, None, None),
+    }
+    rows = events.decode_events(envelope_frame(spark, list(values))).orderBy("kafka_offset").collect()
+    assert [(r.order_id, r.province, r.amount, r.status) for r in rows] == list(values.values())
+
+
+def test_schema_drift_counts_members_by_type(spark):
+    # Made-up payloads.
+    values = [b'{"amount": 1.50, "extra": [], "extra": {}}', b'{"amount": "1", "Amount": null, "extra": [1], "extra": []}', b"[1]", None]
+    found = {(r.field, r.json_type): (r.messages, r.declared) for r in events.event_schema_drift(envelope_frame(spark, values)).collect()}
+    assert {k: v for k, v in found.items() if k[1] != "missing"} == {
+        ("amount", "number"): (1, True), ("amount", "string"): (1, True), ("Amount", "null"): (1, False),
+        ("extra", "array"): (2, False), ("extra", "object"): (1, False),
+    }
+    assert {k: v for k, v in found.items() if k[1] == "missing"} == {(f, "missing"): (2, True) for f in schemas.EVENT_FIELDS if f != "amount"}
+
+
 def test_replays_are_grouped_by_exact_bytes(spark):
     values = [b"a", b"a", b"b", b"a", b"b ", None, None]
     got = {(bytes(r.value) if r.value is not None else None): (r.copies, r.first_offset, r.last_offset)
