@@ -80,11 +80,19 @@ def latest_orders(typed: DataFrame, keep_null_keys: bool = False) -> DataFrame:
 def superseded_versions(typed: DataFrame) -> DataFrame:
     """Rows that deduplication drops: all versioned rows minus one copy of each kept row.
 
-    ``exceptAll`` runs as a counted aggregation over all columns, so identical
-    repeats are combined on the map side before any shuffle.
+    Equal rows are counted once, on the map side first, and Spark reuses that shuffle for both
+    the kept rows and the subtraction.  Rows are then spread by all their columns, so the
+    versions of a hot order id don't meet in one task.
     """
     versioned = versioned_orders(typed)
-    return versioned.exceptAll(latest_per_key(versioned))
+    cols = versioned.columns
+    counted = versioned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # The sum is not needed, but asking for it leaves the counted rows as they are for reuse.
+    kept = counted.groupBy("order_id").agg(F.min(F.struct(precedence().alias("order"), "updated_at_ts")).alias("_kept"), F.sum("_copies").alias("_all"))
+    taken = kept.select("order_id", *[F.col(f"_kept.order.{c}") for c in TIE_BREAKERS], "_kept.updated_at_ts", F.when(F.col("_all") > 0, -1).alias("_copies"))
+    left = counted.unionByName(taken).groupBy(*cols).agg(F.sum("_copies").alias("_copies"))
+    again = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
+    return left.where(F.col("_copies") > 0).select(*cols, again).drop("_copy")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "rows") -> DataFrame:

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from ordergate.functions.parse import normalize_status
 from ordergate.functions.rules import (
-    ERROR_REASON,
     Rule,
     amount_ok,
     date_ok,
     rules_first_set,
     rules_second_set,
-    split_invalid,
-    split_valid,
     tag_errors,
 )
 from ordergate.operators.enrich import flag_known_customers
@@ -42,14 +39,6 @@ def tag_first_set(typed: DataFrame, extra_rules: list[Rule] | None = None) -> Da
     return tag_errors(normalized_orders(typed), rules_first_set() + list(extra_rules or []))
 
 
-def valid_first_set(typed: DataFrame) -> DataFrame:
-    return split_valid(tag_first_set(typed))
-
-
-def invalid_first_set(typed: DataFrame) -> DataFrame:
-    return split_invalid(tag_first_set(typed))
-
-
 def rule_flags_failing(typed: DataFrame) -> DataFrame:
     """Rows, before deduplication, whose amount or order date fails, with one flag per rule."""
     flagged = typed.select(
@@ -71,11 +60,3 @@ def tag_second_set(latest: DataFrame, customers: DataFrame) -> DataFrame:
     """
     flagged = flag_known_customers(latest, customers, flag="customer_found")
     return tag_errors(flagged, rules_second_set()).drop("customer_found")
-
-
-def valid_second_set(tagged: DataFrame) -> DataFrame:
-    return split_valid(tagged, ERROR_REASON)
-
-
-def invalid_second_set(tagged: DataFrame) -> DataFrame:
-    return split_invalid(tagged, ERROR_REASON)

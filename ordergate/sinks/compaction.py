@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordergate.operators.reconcile import checksum
 from ordergate.operators.setops import symmetric_difference
 from ordergate.sinks.loads import LOAD, NumberedLoads
 
@@ -18,13 +19,9 @@ class CompactionError(RuntimeError):
     """The merged files don't hold the same rows as the files that they were to replace."""
 
 
-def _row_hash(dataset: NumberedLoads) -> Column:
-    return F.xxhash64(*dataset.schema.fieldNames())
-
-
 def _contents(rows: DataFrame, dataset: NumberedLoads) -> DataFrame:
     """Row count and checksum per directory, whatever the order and files of the rows."""
-    return rows.groupBy(*dataset.by).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_hash(dataset).cast("decimal(20,0)")).alias("checksum"))
+    return rows.groupBy(*dataset.by).agg(F.count(F.lit(1)).alias("rows"), checksum(dataset.schema.fieldNames()))
 
 
 def _files(rows: DataFrame, dataset: NumberedLoads, name: str) -> DataFrame:
@@ -45,7 +42,7 @@ def _merged(rows: DataFrame, before: DataFrame, dataset: NumberedLoads, file_byt
     needed = F.least(F.col("files_before"), F.ceil(F.col("_bytes") / file_bytes)).alias("_needed")
     plan = before.select(*dataset.by, needed)
     tasks = plan.agg(F.sum("_needed")).first()[0] or 1
-    dealt = _beside(rows, plan, dataset).withColumn("_part", F.pmod(_row_hash(dataset), F.col("_needed")))
+    dealt = _beside(rows, plan, dataset).withColumn("_part", F.pmod(F.xxhash64(*dataset.schema.fieldNames()), F.col("_needed")))
     return dealt.repartition(int(tasks), *dataset.by, "_part")
 
 

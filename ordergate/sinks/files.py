@@ -39,6 +39,14 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     writer.partitionBy(*by).parquet(path)
 
 
+def write_routed(df: DataFrame, path: str, by: str) -> None:
+    """Replace ``path`` with one directory per value of ``by``, which has only a few values.
+
+    Every task writes its own rows to each directory, so the frame isn't shuffled.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
