@@ -3,13 +3,16 @@
 Every run of text in a paragraph earns points for its length and its commas, less the share of
 it that is link text.  The points go to the element around the paragraph, and half of them to
 the next one up.  The best container is kept together with the text beside it, unless that is
-mostly links; beside an <article> or <main>, only what scores well too is kept.  Elements that never belong to an article (navigation, forms, scripts, and
-whatever calls itself an advert, a sidebar or a comment) are left out from the start.
+mostly links.  If the page marks its <main> part, all text in it is kept in this way; beside an
+<article> only other articles and what scores well too.  Elements that never belong to an
+article (navigation, forms, scripts, and whatever calls itself an advert, a sidebar or a
+comment) are left out from the start.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -26,7 +29,7 @@ BLOCKS = frozenset(
 #: Blocks of text whose points go to the element around them.
 PARAGRAPHS = frozenset("p pre li dd dt td th h1 h2 h3 h4 h5 h6 blockquote figcaption caption summary".split())
 NEVER_TEXT = frozenset(
-    "head title nav footer aside form script style noscript template iframe object select button textarea input svg canvas math dialog menu datalist audio video".split()
+    "head title nav footer aside form script style noscript template iframe object select button textarea input svg canvas annotation dialog menu datalist audio video".split()
 )
 #: Words in an element's class, id or role that mark it as not part of an article.
 NOT_CONTENT = frozenset(
@@ -35,6 +38,14 @@ NOT_CONTENT = frozenset(
     "modal overlay newsletter subscribe subscription signup login paywall share sharing social related recommended recommendations trending widget widgets "
     "comment comments commentlist discussion disqus respond replies reply header masthead footer complementary contentinfo search skip hidden".split()
 )
+#: Words that say nothing about an element's content, beside one that does.
+NEUTRAL = frozenset(
+    "area bar block body bottom box button buttons card cards center class col column container content footer form group inner inline item items left "
+    "link links list main outer panel post posts right row section slot stories top unit wrap wrapper".split()
+)
+#: Names that sections of an article bear as well.
+ALSO_CONTENT = frozenset(["header", "discussion"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: What an opening tag closes, if that is still open in the same container.
 CLOSES = {
@@ -64,7 +75,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.dropped = [-1], ["#page"], [False]
         self.stack = [0]
-        self.links = 0
+        self.blocks = [0]  # by element: the innermost block around or at it
+        self.open: Counter[str] = Counter()
         self.runs: list[Run] = []
         self.run: Run | None = None
 
@@ -73,7 +85,7 @@ class PageTree(HTMLParser):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
-        inside = any(self.tags[i] in ("article", "main") for i in self.stack)
+        inside = self.open["article"] + self.open["main"] > 0
         if tag == "header":
             return not inside
         for name, value in attrs:
@@ -81,21 +93,36 @@ class PageTree(HTMLParser):
                 return True
             if name == "style" and value and re.search(r"display\s*:\s*none", value):
                 return True
-            if name in ("class", "id", "role") and value:
-                words = {w.lower() for w in NAME_PART.findall(value)} & NOT_CONTENT
-                if words and not (inside and words == {"header"}):
+            # A heading's id only names its section, for links to it.
+            if name in ("class", "id", "role") and value and not (name == "id" and tag in HEADINGS):
+                if any(self._marks_other_content(part, inside) for part in value.split()):
                     return True
         return False
 
+    @staticmethod
+    def _marks_other_content(name: str, inside: bool) -> bool:
+        """Whether a name marks text that isn't the article's.
+
+        Within an article one telling word isn't enough, as in 'related-work' or 'side-effects':
+        the other words must be telling too, or say nothing.
+        """
+        words = {w.lower() for w in NAME_PART.findall(name)}
+        if not inside:
+            return bool(words & NOT_CONTENT)
+        telling = (words & NOT_CONTENT) - ALSO_CONTENT
+        return bool(telling) and words <= NOT_CONTENT | NEUTRAL
+
     def _close_to(self, depth: int) -> None:
         for element in self.stack[depth:]:
-            self.links -= self.tags[element] == "a"
+            self.open[self.tags[element]] -= 1
             if self.tags[element] in BLOCKS:
                 self.run = None
         del self.stack[depth:]
 
     def _close_open(self, tags: set[str] | frozenset[str], scopes: frozenset[str]) -> None:
         """End the outermost open element of these tags that lies within the innermost scope."""
+        if not any(self.open[tag] for tag in tags):
+            return
         found = None
         for depth in range(len(self.stack) - 1, 0, -1):
             tag = self.tags[self.stack[depth]]
@@ -124,12 +151,15 @@ class PageTree(HTMLParser):
         self.tags.append(tag)
         self.dropped.append(self.dropped[parent] or self._not_content(tag, attrs))
         self.stack.append(len(self.tags) - 1)
-        self.links += tag == "a"
+        self.blocks.append(self.stack[-1] if tag in BLOCKS else self.blocks[parent])
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             open_tag = self.tags[self.stack[depth]]
             if open_tag == tag:
@@ -144,11 +174,10 @@ class PageTree(HTMLParser):
         if self.run is None:
             if data.isspace():
                 return
-            block = next((i for i in reversed(self.stack) if self.tags[i] in BLOCKS), 0)
-            self.run = Run(block)
+            self.run = Run(self.blocks[self.stack[-1]])
             self.runs.append(self.run)
         self.run.parts.append(data)
-        if self.links:
+        if self.open["a"]:
             self.run.linked += len(data)
 
 
@@ -181,18 +210,23 @@ def main_text(html: str | None) -> str:
         linked[page.parents[element]] += linked[element]
     score = [p * (1 - k / n) if n else 0.0 for p, k, n in zip(points, linked, length, strict=True)]
     best = max(range(count), key=score.__getitem__)
-    outer = best
-    while outer > 0 and page.tags[outer] not in ("article", "main"):
-        outer = page.parents[outer]
-    whole = outer > 0
-    best = outer if whole else best
+    around = [best]
+    while around[-1] > 0:
+        around.append(page.parents[around[-1]])
+    marked = next((i for tag in ("main", "article") for i in around if page.tags[i] == tag), None)
+    whole = marked is not None
+    best = marked if whole else best
+    main = page.tags[best] == "main"
     kept = [False] * count
     kept[best] = True
     for element in range(1, count):
-        sibling = best > 0 and page.parents[element] == page.parents[best]
-        if sibling and length[element] and linked[element] < length[element] / 2:
-            kept[element] = kept[element] or not whole or score[element] >= score[best] / 5
-        kept[element] = kept[element] or kept[page.parents[element]]
+        parent = page.parents[element]
+        few_links = length[element] and linked[element] < length[element] / 2
+        if best > 0 and parent == page.parents[best] and few_links:
+            kept[element] = kept[element] or not whole or page.tags[element] == "article" or score[element] >= score[best] / 5
+        # Lists of links beside the article, but within <main>, aren't part of it.
+        around_article = main and parent == best and element not in around
+        kept[element] = kept[element] or (kept[parent] and (few_links or not length[element] or not around_article))
 
     def beside(run: Run, text: str) -> bool:
         """Whether text stands next to the best container without an element of its own."""
