@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -188,34 +189,36 @@ def _filler(turn: int, capacity: int) -> Callable[[tuple, pd.DataFrame], pd.Data
         certified = len(filled) == bins_needed(lengths, capacity)
         still_open = bins == filled.argmin() if certified else np.ones(len(bins), bool)
         name = (((turn << 31) | int(key[0])) << 24) | bins
-        return group.assign(offset=offsets, sequence_id=name, open=still_open)
+        return group.assign(offset=offsets, sequence_id=name, _open=still_open)
 
     return fill
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, partition_rows: int = 50_000, most_rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, partition_rows: int = 50_000) -> DataFrame:
     """Add sequence_id and offset to pieces with a column ``length`` of 1 to ``capacity``.
 
     Sequences are filled without gaps from offset 0.  Partitions hold about
-    ``partition_rows`` pieces, so no task's memory grows with the corpus.
+    ``partition_rows`` pieces, so no task's memory grows with the corpus.  Columns named offset or
+    sequence_id are replaced; all others stay.
     """
-    columns = pieces.columns
+    columns = [c for c in pieces.columns if c not in ("offset", "sequence_id")]
     # Stored first: row numbers must not change between the runs of a task.
-    waiting = stored(pieces, "pieces").withColumn("row", F.monotonically_increasing_id())
-    schema = T.StructType([*waiting.schema.fields, *T._parse_datatype_string("offset long, sequence_id long, open boolean").fields])
+    waiting = stored(pieces.select(columns), "pieces").withColumn("_row", F.monotonically_increasing_id())
+    schema = T.StructType([*waiting.schema.fields, *T._parse_datatype_string("offset long, sequence_id long, _open boolean").fields])
     finished: list[DataFrame] = []
     before = None
-    for turn in range(most_rounds):
+    # Every turn but the last saves sequences, so this ends.
+    for turn in count():
         rows = waiting.count()
         partitions = max(1, -(-rows // partition_rows))
 
-        dealt = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(partitions))
-        packed = stored(waiting.groupBy(dealt.alias("part")).applyInPandas(_filler(turn, capacity), schema), "packed")
+        dealt = F.pmod(F.xxhash64("_row", F.lit(turn)), F.lit(partitions))
+        packed = stored(waiting.groupBy(dealt.alias("_part")).applyInPandas(_filler(turn, capacity), schema), "packed")
         sequences = packed.select("sequence_id").distinct().count()
         if before is not None and sequences >= before[1]:
             break
-        finished.append(packed.where("not open"))
-        still = packed.where("open")
+        finished.append(packed.where("not _open"))
+        still = packed.where("_open")
         before = (still, still.select("sequence_id").distinct().count())
         waiting = still.select(waiting.columns)
         if partitions == 1:
