@@ -118,10 +118,11 @@ def occurrences(ids: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Every place where a window occurs: (first word, window)."""
     starts, rows = [], []
     at, places = known_shingles(ids, block)
-    for place in np.unique(places):
-        if int(place) in block.prefixes:
-            windows, offsets = block.prefixes[int(place)]
-            here = at[places == place]
+    order = np.argsort(places, kind="stable")
+    different, first = np.unique(places[order], return_index=True)
+    for place, here in zip(different.tolist(), np.split(at[order], first[1:]), strict=False):
+        if place in block.prefixes:
+            windows, offsets = block.prefixes[place]
             starts.append((here[:, None] - offsets).ravel())
             rows.append(np.tile(windows, len(here)))
     if not starts:

@@ -8,14 +8,14 @@ longest n-grams that training saw, trying 4, 3, 2 and 1 characters in turn.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -30,23 +30,65 @@ def grams(word: str, size: int) -> list[str]:
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
+def unit_code(unit: str) -> int:
+    """The signed 64-bit hash that Spark's ``xxhash64`` gives for the same text."""
+    code = xxhash.xxh64_intdigest(unit.encode("utf-8", "surrogatepass"), seed=42)
+    return code - (1 << 64) if code >> 63 else code
+
+
+@dataclass
+class UnitTable:
+    """Log frequencies of all words, or of all n-grams of one size.
+
+    codes are the sorted hashes of the units.  Most units occur in few languages, so only those
+    are held: unit i has the values from starts[i] to starts[i + 1].  In every other
+    language it has the log frequency of an unseen unit there.
+    """
+
+    codes: np.ndarray
+    starts: np.ndarray
+    langs: np.ndarray
+    logs: np.ndarray
+    unseen: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, langs: np.ndarray, counts: np.ndarray, languages: int) -> UnitTable:
+        """From one count per unit and language in which it occurs."""
+        order = np.lexsort((langs, codes))
+        codes, langs, counts = codes[order], langs[order].astype(np.int32), counts[order].astype(float)
+        units, starts = np.unique(codes, return_index=True)
+        totals = np.log(np.bincount(langs, counts, languages) + 0.5 * len(units))
+        logs = (np.log(counts + 0.5) - totals[langs]).astype(np.float32)
+        return cls(units, np.append(starts, len(codes)), langs, logs, np.log(0.5) - totals)
+
+    def find(self, unit: str) -> np.ndarray | None:
+        """Log frequency of a unit per language, or None if training never saw it."""
+        code = unit_code(unit)
+        place = int(np.searchsorted(self.codes, code))
+        if place == len(self.codes) or self.codes[place] != code:
+            return None
+        row, held = self.unseen.copy(), slice(self.starts[place], self.starts[place + 1])
+        row[self.langs[held]] = self.logs[held]
+        return row
+
+
 @dataclass
 class LanguageModel:
-    """languages, and per unit kind (0: words, n: n-grams) the log frequencies by unit."""
+    """languages, and a table per unit kind (0: words, n: n-grams of n characters)."""
 
     languages: list[str]
-    units: dict[int, dict[str, tuple[float, ...]]]
+    units: dict[int, UnitTable]
 
-    def word_scores(self, word: str) -> tuple[float, ...] | None:
+    def word_scores(self, word: str) -> np.ndarray | None:
         """Log frequency per language, or None for a word that says nothing."""
-        known = self.units.get(0, {}).get(word)
+        known = self.units[0].find(word) if self.units else None
         if known is not None:
             return known
         for size in range(LONGEST_GRAM, 0, -1):
-            table = self.units.get(size, {})
-            found = [table[g] for g in grams(word, size) if g in table]
+            rows = [self.units[size].find(g) for g in grams(word, size)] if size in self.units else []
+            found = [row for row in rows if row is not None]
             if found:
-                return tuple(sum(column) / len(found) for column in zip(*found, strict=True))
+                return np.mean(found, axis=0)
         return None
 
 
@@ -113,14 +155,12 @@ def _count_units(batches):
         yield pd.DataFrame(rows, columns=["lang", "kind", "unit", "n"])
 
 
-def train(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", max_docs_per_language: int = 3000, max_units: int = 20_000
-) -> LanguageModel:
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_docs_per_language: int = 3000) -> LanguageModel:
     """Learn a model from labelled documents; rows with a null text or label are left out.
 
     Each language contributes about ``max_docs_per_language`` different texts at most (chosen
-    by a hash of the text, so the choice is repeatable), each once, and keeps its ``max_units``
-    most frequent words and n-grams of each size.  Both bound the size of the model.
+    by a hash of the text, so the choice is repeatable), each once.  All their words and n-grams
+    are kept, so this bound also limits the size of the model.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     # Hashes tell texts apart here, so the texts themselves stay in place.
@@ -136,19 +176,20 @@ def train(
         .groupBy("lang", "kind", "unit")
         .agg(F.sum("n").alias("n"))
     )
-    ranked = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "unit")
-    kept = counts.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= max_units).drop("place").toPandas()
     languages = sorted(totals)
-    units: dict[int, dict[str, tuple[float, ...]]] = {}
-    for kind, part in kept.groupby("kind"):
-        table = part.pivot_table(index="unit", columns="lang", values="n", fill_value=0).reindex(columns=languages, fill_value=0)
-        smooth = np.log(table.to_numpy(float) + 0.5) - np.log(table.to_numpy(float).sum(axis=0) + 0.5 * len(table))
-        units[int(kind)] = dict(zip(table.index, map(tuple, smooth.tolist()), strict=True))
-    return LanguageModel(languages, units)
+    number = F.create_map(*[F.lit(x) for place, name in enumerate(languages) for x in (name, place)])
+    found = counts.select("kind", F.xxhash64("unit").alias("code"), number[F.col("lang")].alias("lang"), "n").toPandas()
+    return LanguageModel(
+        languages,
+        {int(kind): UnitTable.of(*(part[c].to_numpy() for c in ("code", "lang", "n")), len(languages)) for kind, part in found.groupby("kind")},
+    )
 
 
 def language_of(df: DataFrame, text: str, model: LanguageModel) -> Column:
-    """A struct column (lang_pred, score) predicted from a text column alone."""
+    """A struct column (lang_pred, score) predicted from a text column alone.
+
+    It counts as non-deterministic, or Spark would run the model again for a filter on it.
+    """
     shared = df.sparkSession.sparkContext.broadcast(model)
     detectors: list[Detector] = []
 
@@ -158,10 +199,4 @@ def language_of(df: DataFrame, text: str, model: LanguageModel) -> Column:
             detectors.append(Detector(shared.value))
         return pd.DataFrame([detectors[0].detect(t) for t in texts], columns=["lang_pred", "score"])
 
-    return detect(F.col(text))
-
-
-def accuracy(predicted: DataFrame, lang: str = "lang") -> float:
-    """Share of labelled rows whose predicted language is the label (NaN without any)."""
-    right = predicted.where(F.col(lang).isNotNull()).agg(F.avg((F.col(lang) == F.col("lang_pred")).cast("double"))).first()[0]
-    return math.nan if right is None else right
+    return detect.asNondeterministic()(F.col(text))

@@ -14,11 +14,12 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergate.llm.storage import stored
@@ -77,14 +78,11 @@ class Forest:
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows (vec_id, embedding) that can take part, with double components.
 
-    Vectors that are null, zero or hold null or non-finite components are left out, and so
-    are those whose length isn't the most frequent one.
+    Vectors that are null, zero or hold null or non-finite components are left out.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     typed = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    good = typed.where(F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    usual = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("embedding") == (usual["n"] if usual else 0))
+    return typed.where(F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -104,6 +102,7 @@ def _nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids:
 
 
 FOUND = "query long, vec_id long, score double"
+ANSWERS = "query_id long, rank int, vec_id long, score double"
 
 
 def _budget(index: DataFrame, queries: np.ndarray, forest: Forest, sizes: np.ndarray, count: int, recall: float) -> int:
@@ -136,7 +135,15 @@ def _budget(index: DataFrame, queries: np.ndarray, forest: Forest, sizes: np.nda
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, count: int = 10, recall: float = 0.97, trees: int = 4, leaf_rows: int = 512, max_sample: int = 40_000, tests: int = 100
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int = 10,
+    recall: float = 0.97,
+    trees: int = 4,
+    leaf_rows: int = 512,
+    max_sample: int = 40_000,
+    tests: int = 100,
+    task_rows: int = 20_000,
 ) -> DataFrame:
     """The ``count`` nearest vectors of every query, itself left out: query_id, rank, vec_id, score.
 
@@ -144,15 +151,29 @@ def nearest_neighbours(
     the Euclidean distance in double precision; ties go to the smaller vec_id.  The trees are
     fitted to at most ``max_sample`` vectors, but every vector is indexed.  Of equal vectors only
     the ``count + 1`` with the smallest ids can be an answer, so the others aren't searched,
-    and equal queries are searched once.
+    and equal queries are searched once.  A leaf with more than ``task_rows`` vectors or queries
+    is searched in several tasks.
+
+    Vectors of different lengths have no distance: each length gets a forest of its own.
     """
+    kept, asked = usable(vectors), usable(queries)
+    lengths = sorted(r.n for r in asked.select(F.size("embedding").alias("n")).distinct().collect())
+    options = (count, recall, trees, leaf_rows, max_sample, tests, task_rows)
+    found = [_among_one_length(*(x.where(F.size("embedding") == n) for x in (kept, asked)), *options) for n in lengths]
+    return reduce(DataFrame.unionAll, found) if found else vectors.sparkSession.createDataFrame([], ANSWERS)
+
+
+def _among_one_length(
+    vectors: DataFrame, queries: DataFrame, count: int, recall: float, trees: int, leaf_rows: int, max_sample: int, tests: int, task_rows: int
+) -> DataFrame:
+    """The nearest neighbours among usable vectors of one length."""
     spark = vectors.sparkSession
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1)
+    distinct = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1)
     rows = stored(distinct.select("vec_id", "embedding"), "vectors")
     total = rows.count()
     if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], ANSWERS)
     sample = np.stack(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toPandas()["embedding"])
     depth = max(0, math.ceil(math.log2(max(1.0, min(total / leaf_rows, len(sample) / 8)))))
     forest = Forest.fit(sample, trees, depth)
@@ -169,18 +190,17 @@ def nearest_neighbours(
     for tree, leaf, n in in_leaf.groupBy("tree", "leaf").count().collect():
         sizes[tree, leaf] = n
 
-    asked = usable(queries).select("vec_id", "embedding")
-    same = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
-    named = stored(asked.join(same, "embedding"), "queries")
+    same = queries.groupBy("embedding").agg(F.min("vec_id").alias("query"))
+    named = stored(queries.join(same, "embedding"), "queries")
     searched = named.where("vec_id = query").select("query", "embedding").distinct()
     some = searched.orderBy(F.xxhash64("query"), "query").limit(tests).toPandas()
     if some.empty:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], ANSWERS)
     budget = _budget(index, np.stack(some["embedding"]), forest, sizes, count + 1, recall)
 
     def visit(batches):
         for batch in batches:
-            queries, visits = batch["query"].to_pylist(), []
+            asking, visits = batch["query"].to_pylist(), []
             for row, places in enumerate(shared.value.projections(_matrix(batch["embedding"]))):
                 reached = 0
                 for tree, leaf in shared.value.walk(places):
@@ -190,17 +210,31 @@ def nearest_neighbours(
                         break
             picked, tree, leaf = np.array(visits, int).reshape(-1, 3).T
             yield pa.record_batch(
-                {"query": pa.array(queries, pa.int64()).take(picked), "near": batch["embedding"].take(picked), "tree": tree.astype(np.int32), "leaf": leaf}
+                {"query": pa.array(asking, pa.int64()).take(picked), "near": batch["embedding"].take(picked), "tree": tree.astype(np.int32), "leaf": leaf}
             )
 
-    visits = searched.mapInArrow(visit, "query long, near array<double>, tree int, leaf long")
+    visits = stored(searched.mapInArrow(visit, "query long, near array<double>, tree int, leaf long"), "leaf-visits")
+
+    def shares(name: str) -> Column:
+        return F.ceil(F.count(F.lit(1)) / task_rows).alias(name)
+
+    # One row per leaf, whose number the sample bounds.
+    leaf = ["tree", "leaf"]
+    cut = F.broadcast(in_leaf.groupBy(leaf).agg(shares("slices")).join(visits.groupBy(leaf).agg(shares("turns")), leaf))
+    held = in_leaf.join(cut, leaf).select(
+        *leaf, F.pmod(F.xxhash64("vec_id"), "slices").alias("slice"), F.explode(F.sequence(F.lit(1), "turns")).alias("turn"), "vec_id", "embedding"
+    )
+    asking = visits.join(cut, leaf).select(
+        *leaf, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), (F.pmod(F.xxhash64("query"), "turns") + 1).alias("turn"), "query", "near"
+    )
 
     def rank(asking: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asking) or not len(held):
             return _nearest(np.zeros((0, 1)), np.zeros(0), np.zeros((0, 1)), np.zeros(0), count)
         return _nearest(_matrix(asking["near"]), asking["query"].to_numpy(), _matrix(held["embedding"]), held["vec_id"].to_numpy(), count + 1)
 
-    found = visits.groupBy("tree", "leaf").cogroup(in_leaf.groupBy("tree", "leaf")).applyInArrow(rank, FOUND)
+    task = [*leaf, "slice", "turn"]
+    found = asking.groupBy(task).cogroup(held.groupBy(task)).applyInArrow(rank, FOUND)
     best = Window.partitionBy("query").orderBy("score", "vec_id")
     closest = found.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
     answers = named.select(F.col("vec_id").alias("query_id"), "query").join(closest, "query").where("query_id != vec_id")

@@ -134,3 +134,11 @@ def test_unlabelled_documents_with_letters_are_kept(spark, odd):
     docs = read_table(spark, odd, "documents").withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, odd).collect()
     assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "2", "5", "7", "8", "None"]
+
+
+def test_missing_languages_are_filled_in(spark, odd):
+    docs = read_table(spark, odd, "documents")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd).collect()
+    assert {(r.doc_id, r.lang) for r in kept if r.doc_id in (1, 2)} == {(1, "en"), (2, "de")}
+    unlabelled = docs.withColumn("lang", F.when(F.col("doc_id").isNotNull(), F.col("lang")))
+    assert [r.lang for r in corpus_pipeline.keep_known_languages(spark, unlabelled, odd).collect() if r.doc_id is None] == ["en"]
