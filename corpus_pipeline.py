@@ -15,14 +15,16 @@ from ordergate.llm.storage import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter.
+    """Drop documents whose language can't be told, those without any letter, and fill in missing languages.
 
     Without any labelled text there are no languages to choose from, and letters alone decide.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.language_of(docs, "text", model)["lang_pred"] != language.UNDETERMINED)
+    told = docs.withColumn("found_language", language.language_of(docs, "text", model)["lang_pred"])
+    known = told.where(F.col("found_language") != language.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "found_language")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
