@@ -137,8 +137,7 @@ def test_unlabelled_documents_with_letters_are_kept(spark, odd):
 
 
 def test_missing_languages_are_filled_in(spark, odd):
-    docs = read_table(spark, odd, "documents")
-    kept = corpus_pipeline.keep_known_languages(spark, docs, odd).collect()
-    assert {(r.doc_id, r.lang) for r in kept if r.doc_id in (1, 2)} == {(1, "en"), (2, "de")}
-    unlabelled = docs.withColumn("lang", F.when(F.col("doc_id").isNotNull(), F.col("lang")))
-    assert [r.lang for r in corpus_pipeline.keep_known_languages(spark, unlabelled, odd).collect() if r.doc_id is None] == ["en"]
+    rows = [(1, "the house and the garden", "en"), (2, "das haus und der garten", "de"), (3, "the garden", None), (4, "der garten", None), (5, "7", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd)
+    assert kept.columns == docs.columns and {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 3: "en", 4: "de"}
