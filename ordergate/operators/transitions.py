@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from ordergate.operators.dedup import precedence, versioned_orders
 
 
-def timed_versions(typed: DataFrame) -> DataFrame:
-    """One row per order id and update time, leaving out rows that lack either.
+def timed_versions(versions: DataFrame) -> DataFrame:
+    """One row per order id and update time of versioned orders, leaving out rows that lack either.
 
     Of several rows with one update time, that which deduplication would keep counts.  They
     are merged before the shuffle, so exact repeats cost nothing.
     """
-    versions = versioned_orders(typed).where(F.col("order_id").isNotNull() & F.col("updated_at_ts").isNotNull())
-    kept = versions.groupBy("order_id", "updated_at_ts").agg(F.min(precedence()).alias("_kept"))
+    timed = versions.where(F.col("order_id").isNotNull() & F.col("updated_at_ts").isNotNull())
+    kept = timed.groupBy("order_id", "updated_at_ts").agg(F.min(precedence()).alias("_kept"))
     return kept.select("order_id", "updated_at_ts", "_kept.customer_id", "_kept.province", "_kept.amount", "_kept.status", "_kept.order_date")
 
 
@@ -24,7 +24,7 @@ def status_transitions(typed: DataFrame) -> DataFrame:
     and the mean hours from the earlier version to the later.  NULL is a status like any other."""
     by_time = Window.partitionBy("order_id").orderBy("updated_at_ts")
     # The time before is null for the first version only.
-    steps = timed_versions(typed).select(
+    steps = timed_versions(versioned_orders(typed)).select(
         "order_id",
         F.lag("status").over(by_time).alias("from_status"),
         F.col("status").alias("to_status"),

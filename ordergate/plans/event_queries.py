@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordergate import schemas
 from ordergate.operators import events, reports
 from ordergate.operators.reconcile import key_coverage
 from ordergate.plans.sql_common import DECODED, EVENT_FIELDS, REPORT_METRICS, TYPED_ORDERS, VALIDATED
@@ -12,6 +16,9 @@ from ordergate.sinks import files, topic
 from ordergate.sources import tables
 from ordergate.sources.orders import text_orders, typed_orders
 
+# Every order field as text, '' where it is missing.
+TEXT_FIELDS = ", ".join(f"coalesce({c}, '') AS {c}" for c in schemas.ORDER_TEXT.fieldNames())
+
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelope position, payload text and the eight payload fields of every message."""
@@ -100,6 +107,36 @@ def publish_order_events(spark: SparkSession, tables_dir: str, repeat: int = 1)
     return files.read_parquet(spark, target).select("key", "value", "partition", "offset")
 
 
+def publish_missing(orders: DataFrame, carried: DataFrame, path: str) -> None:
+    """Add messages for the orders that the topic doesn't carry yet to the envelope files at ``path``.
+
+    ``carried`` are all messages of the topic, those at ``path`` included.  A stopped run stores
+    nothing and can be repeated; after a finished one there is nothing left to send.
+    """
+    last = carried.agg(F.max("offset")).first()[0]
+    messages = events.encode_events(events.unpublished_orders(orders, carried))
+    topic.append_envelopes(topic.as_envelopes(messages, "order_feed", partitions=3, offset_base=0 if last is None else last + 1), path)
+
+
+def publish_missing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the exported orders that the topic lacks; returns them as read back from it."""
+    orders, carried = text_orders(tables.order_rows(spark, tables_dir)), tables.order_events(spark, tables_dir)
+    target = job_dir(spark, dataset_tag(tables_dir), "missing_orders", uuid.uuid4().hex)
+    publish_missing(orders, carried, target)
+    sent = files.read_parquet(spark, target)
+    if not events.unpublished_orders(orders, carried.unionByName(sent)).isEmpty():
+        raise RuntimeError(f"the topic still lacks exported orders after publishing to {target}")
+    return events.decode_events(sent).select(*schemas.ORDER_TEXT.fieldNames())
+
+
+PUBLISH_MISSING_ORDERS_SQL = f"""
+SELECT {TEXT_FIELDS} FROM order_rows
+EXCEPT
+SELECT {TEXT_FIELDS} FROM ({DECODED}) d
+WHERE CASE WHEN coalesce(json_valid(raw_value), false) THEN json_type(raw_value) = 'OBJECT' ELSE false END
+"""
+
+
 def late_events(spark: SparkSession, tables_dir: str, max_delay_hours: float = 24.0) -> DataFrame:
     """Valid messages arriving more than ``max_delay_hours`` after their version time,
     per province and arrival day: how much of the stream comes late, and how late."""

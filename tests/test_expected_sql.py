@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from ordergate.plans import customer_queries, event_queries, jobs, merge_queries, order_queries, output_queries, stream_queries
+from ordergate.plans import analysis_queries, customer_queries, event_queries, jobs, merge_queries, order_queries, output_queries, stream_queries
 from tests.compare import compare_query, duck
 
-MODULES = [order_queries, customer_queries, event_queries, output_queries, jobs, stream_queries, merge_queries]
+MODULES = [order_queries, customer_queries, event_queries, output_queries, jobs, stream_queries, merge_queries, analysis_queries]
 
 
 def paired_queries():
