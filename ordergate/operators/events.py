@@ -227,22 +227,31 @@ def encode_events(text: DataFrame, key: str = "order_id", sent_at: _dt.datetime
     )
 
 
-def unpublished_orders(orders: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """The different order texts that no message carries yet.
-
-    A message carries an order if all its fields are the same texts; a missing field counts as ''.
-    Both sides are merged in one aggregation, so that repeated orders and replays cost nothing.
-    """
+def carried_orders(envelopes: DataFrame) -> DataFrame:
+    """The order texts of every readable message; a missing field counts as ''."""
     columns = schemas.ORDER_TEXT.fieldNames()
     decoded = decode_events(envelopes)
     # Only a message without any field may be undecodable, so no other is parsed again.
     some_field = F.coalesce(*columns).isNotNull()
     readable = decoded.where(some_field | is_single_object("raw_value", parse_payload("raw_value")))
-    carried = readable.select(*[F.coalesce(c, F.lit("")).alias(c) for c in columns], F.lit(True).alias("_sent"))
-    both = orders.select(*columns, F.lit(False).alias("_sent")).unionByName(carried)
+    return readable.select(*[F.coalesce(c, F.lit("")).alias(c) for c in columns])
+
+
+def missing_orders(orders: DataFrame, carried: DataFrame) -> DataFrame:
+    """The different order texts that are not among the ``carried`` ones.
+
+    Both sides are merged in one aggregation, so that repeated orders and replays cost nothing.
+    """
+    columns = schemas.ORDER_TEXT.fieldNames()
+    both = orders.select(*columns, F.lit(False).alias("_sent")).unionByName(carried.select(*columns, F.lit(True).alias("_sent")))
     return both.groupBy(*columns).agg(F.max("_sent").alias("_sent")).where(~F.col("_sent")).drop("_sent")
 
 
+def unpublished_orders(orders: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The different order texts that no message carries yet, all fields being the same texts."""
+    return missing_orders(orders, carried_orders(envelopes))
+
+
 def replayed_messages(envelopes: DataFrame) -> DataFrame:
     """Messages stored more than once in a partition: same key and payload bytes at several offsets."""
     return (

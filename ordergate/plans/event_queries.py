@@ -123,10 +123,12 @@ def publish_missing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, carried = text_orders(tables.order_rows(spark, tables_dir)), tables.order_events(spark, tables_dir)
     target = job_dir(spark, dataset_tag(tables_dir), "missing_orders", uuid.uuid4().hex)
     publish_missing(orders, carried, target)
-    sent = files.read_parquet(spark, target)
-    if not events.unpublished_orders(orders, carried.unionByName(sent)).isEmpty():
+    # Most messages may be new: they are decoded once, for the check and for the result.
+    files.write_parquet(events.carried_orders(files.read_parquet(spark, target)), f"{target}-decoded")
+    sent = files.read_parquet(spark, f"{target}-decoded", schemas.ORDER_TEXT)
+    if not events.missing_orders(orders, events.carried_orders(carried).unionByName(sent)).isEmpty():
         raise RuntimeError(f"the topic still lacks exported orders after publishing to {target}")
-    return events.decode_events(sent).select(*schemas.ORDER_TEXT.fieldNames())
+    return sent
 
 
 PUBLISH_MISSING_ORDERS_SQL = f"""
