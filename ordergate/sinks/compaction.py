@@ -38,12 +38,19 @@ def _beside(rows: DataFrame, figures: DataFrame, dataset: NumberedLoads) -> Data
 
 
 def _merged(rows: DataFrame, before: DataFrame, dataset: NumberedLoads, file_bytes: int) -> DataFrame:
-    """The rows, each directory's dealt over as many tasks as it needs files."""
-    needed = F.least(F.col("files_before"), F.ceil(F.col("_bytes") / file_bytes)).alias("_needed")
-    plan = before.select(*dataset.by, needed)
-    tasks = plan.agg(F.sum("_needed")).first()[0] or 1
-    dealt = _beside(rows, plan, dataset).withColumn("_part", F.pmod(F.xxhash64(*dataset.schema.fieldNames()), F.col("_needed")))
-    return dealt.repartition(int(tasks), *dataset.by, "_part")
+    """The rows, each directory's dealt over as many tasks as it needs files.
+
+    Every file has a task of its own: dealt by hash, some tasks would get the rows of several.
+    """
+    needed = F.least(F.col("files_before"), F.ceil(F.col("_bytes") / file_bytes)).cast("long").alias("_needed")
+    first, plan = 0, []
+    for figures in before.select(*dataset.by, needed).collect():
+        plan.append((*figures, first))
+        first += figures["_needed"]
+    schema = before.select(*dataset.by, needed, F.lit(0).cast("long").alias("_first")).schema
+    dealt = _beside(rows, rows.sparkSession.createDataFrame(plan, schema), dataset)
+    part = F.pmod(F.xxhash64(*dataset.schema.fieldNames()), F.col("_needed"))
+    return dealt.repartitionById(max(first, 1), (F.col("_first") + part).cast("int"))
 
 
 def compact(spark: SparkSession, dataset: NumberedLoads, file_bytes: int = FILE_BYTES) -> DataFrame:
