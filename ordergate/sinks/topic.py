@@ -53,9 +53,12 @@ def publish_envelopes(messages: DataFrame, path: str, topic: str = "order_feed",
     as_envelopes(messages, topic, partitions, repeat).write.mode("overwrite").parquet(path)
 
 
-def append_envelopes(envelopes: DataFrame, path: str) -> None:
-    """Land more records (already in envelope layout) in an envelope folder a stream reads."""
-    envelopes.select(*ENVELOPE_ORDER).write.mode("append").parquet(path)
+def append_envelopes(envelopes: DataFrame, path: str, file_records: int = 0) -> None:
+    """Land more records (already in envelope layout) in an envelope folder a stream reads.
+
+    Files hold at most ``file_records`` records each; 0 sets no bound.
+    """
+    envelopes.select(*ENVELOPE_ORDER).write.mode("append").option("maxRecordsPerFile", file_records).parquet(path)
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str, repeat: int = 1) -> None:

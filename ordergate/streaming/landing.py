@@ -13,6 +13,9 @@ from ordergate.sinks.topic import append_envelopes
 
 BOUNDS = "partition int, _lo long, _hi long"
 
+# A file is read by one task, so a portion that few tasks wrote still has to be many files.
+FILE_RECORDS = 50_000
+
 
 def offset_portions(envelopes: DataFrame, portions: int) -> list[DataFrame]:
     """Split records into ``portions`` consecutive offset ranges per topic partition.
@@ -34,4 +37,4 @@ def offset_portions(envelopes: DataFrame, portions: int) -> list[DataFrame]:
 
 def land(envelopes: DataFrame, landing_dir: str) -> None:
     """Append records to the landing folder a stream reads from."""
-    append_envelopes(envelopes, landing_dir)
+    append_envelopes(envelopes, landing_dir, FILE_RECORDS)
