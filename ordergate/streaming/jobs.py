@@ -131,8 +131,15 @@ def first_sightings(valid: DataFrame) -> DataFrame:
 
 
 def report_state(validated: DataFrame) -> DataFrame:
-    """The province report over valid events as one streaming aggregation."""
-    valid = valid_events(validated)
+    """The province report over valid events as one streaming aggregation.
+
+    Orders and customers are two branches of one stream.  Both read the same shuffle, so each
+    message is decoded and validated once, not once per branch.  The columns cross it as one value:
+    left apart, each branch would drop those it doesn't need and get a shuffle of its own.
+    """
+    event = F.array(F.struct("province", "customer_id", "amount", "status")).alias("_event")
+    tasks = 3 * validated.sparkSession.sparkContext.defaultParallelism
+    valid = valid_events(validated).select(event).repartition(tasks).select(F.inline("_event"))
     orders = valid.select("province", "amount", "status", F.lit(1).alias("_order"), F.lit(0).alias("_customer"))
     customers = first_sightings(valid).select("province", F.lit(0).alias("_order"), F.lit(1).alias("_customer"))
     return (
