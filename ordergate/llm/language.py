@@ -178,7 +178,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_docs_
     )
     languages = sorted(totals)
     number = F.create_map(*[F.lit(x) for place, name in enumerate(languages) for x in (name, place)])
-    found = counts.select("kind", F.xxhash64("unit").alias("code"), number[F.col("lang")].alias("lang"), "n").toPandas()
+    # As Arrow columns: the driver would need many times the memory for a Python object per row.
+    found = counts.select("kind", F.xxhash64("unit").alias("code"), number[F.col("lang")].alias("lang"), "n").toArrow().to_pandas()
     return LanguageModel(
         languages,
         {int(kind): UnitTable.of(*(part[c].to_numpy() for c in ("code", "lang", "n")), len(languages)) for kind, part in found.groupby("kind")},
