@@ -120,13 +120,17 @@ def decode_events(envelopes: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("raw_value"),
     )
     parsed = with_raw.withColumn("_list", parse_payload("raw_value"))
-    # Exploding keeps later filters from copying the parse into themselves.
-    single = is_single_object("raw_value", F.col("_list"))
     # The parser prints numbers and nested values anew, so messages that hold any are also read as written.
-    written = F.when(single & F.col("raw_value").rlike(OTHER_THAN_STRING), object_members("raw_value"))
-    parsed = parsed.select(*ENVELOPE_COLUMNS, "raw_value", written.alias("_members"), F.explode_outer(F.when(single, F.col("_list"))).alias("_event"))
-    fields = [F.coalesce(_source_of(F.col("_members"), f), F.col("_event")[f]).alias(f) for f in schemas.EVENT_FIELDS]
-    return parsed.select(*ENVELOPE_COLUMNS, "raw_value", *fields)
+    members = F.when(F.col("raw_value").rlike(OTHER_THAN_STRING), object_members("raw_value"))
+    found = F.array(F.struct(F.col("_list")[0].alias("event"), members.alias("members")))
+    single = F.when(is_single_object("raw_value", F.col("_list")), found)
+    # Exploding keeps later filters and columns from copying what was exploded into themselves, once per use.
+    opened = parsed.select(*ENVELOPE_COLUMNS, "raw_value", F.explode_outer(single).alias("_found"))
+    event, members = F.col("_found.event"), F.col("_found.members")
+    written = F.struct(*[F.coalesce(_source_of(members, f), event[f]).alias(f) for f in schemas.EVENT_FIELDS])
+    texts = F.array(F.when(members.isNull(), event).otherwise(written))
+    fields = opened.select(*ENVELOPE_COLUMNS, "raw_value", F.explode_outer(texts).alias("_event"))
+    return fields.select(*ENVELOPE_COLUMNS, "raw_value", *[F.col("_event")[f].alias(f) for f in schemas.EVENT_FIELDS])
 
 
 def _json_type(source: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordergate import schemas
+from ordergate.operators.events import decode_events, valid_events, validate_events
 from ordergate.plans.event_queries import publish_missing_orders
 from ordergate.sinks.compaction import _files, _merged
 from ordergate.sinks.loads import NumberedLoads
@@ -40,6 +41,16 @@ def test_the_report_decodes_each_message_once(spark, scratch, planned_at_once):
     assert [(r.province, r.total_orders, r.total_customers, r.total_amount) for r in report.collect()] == [("A", 2, 1, 10.0)]
 
 
+def test_filters_and_columns_share_what_was_read_from_a_message(spark, scratch):
+    messages(spark, ORDER).withColumn("value", F.encode(F.lit('{"order_id": 1, "province": "A", "amount": 5.50, "order_date": "2024-01-01"}'), "utf-8")).write.parquet(f"{scratch}/topic")
+    decoded = decode_events(spark.read.schema(schemas.ENVELOPE).parquet(f"{scratch}/topic"))
+    valid = valid_events(validate_events(decoded)).select("order_id", "province", "amount")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(step) for step in ("from_json(ArrayType(StructType", "regexp_extract_all")] == [1, 1]
+    assert [tuple(r) for r in valid.collect()] == [(1, "A", 5.5)]
+    assert decoded.first()["amount"] == "5.50"
+
+
 def test_a_portion_from_one_task_lands_in_several_files(spark, scratch):
     many = messages(spark, ORDER).withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(2 * FILE_RECORDS)).cast("array<long>")))
     land(many.coalesce(1), f"{scratch}/landing")
