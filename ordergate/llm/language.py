@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 MEMO_WORDS = 300_000
+WORDS_AT_ONCE = 10_000
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -30,10 +31,10 @@ def grams(word: str, size: int) -> list[str]:
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
-def unit_code(unit: str) -> int:
-    """The signed 64-bit hash that Spark's ``xxhash64`` gives for the same text."""
-    code = xxhash.xxh64_intdigest(unit.encode("utf-8", "surrogatepass"), seed=42)
-    return code - (1 << 64) if code >> 63 else code
+def unit_codes(units: list[str]) -> np.ndarray:
+    """The signed 64-bit hashes that Spark's ``xxhash64`` gives for the same texts."""
+    codes = (xxhash.xxh64_intdigest(unit.encode("utf-8", "surrogatepass"), seed=42) for unit in units)
+    return np.fromiter(codes, np.uint64, len(units)).view(np.int64)
 
 
 @dataclass
@@ -63,13 +64,21 @@ class UnitTable:
 
     def find(self, unit: str) -> np.ndarray | None:
         """Log frequency of a unit per language, or None if training never saw it."""
-        code = unit_code(unit)
-        place = int(np.searchsorted(self.codes, code))
-        if place == len(self.codes) or self.codes[place] != code:
-            return None
-        row, held = self.unseen.copy(), slice(self.starts[place], self.starts[place + 1])
-        row[self.langs[held]] = self.logs[held]
-        return row
+        rows = self.find_all([unit])[1]
+        return rows[0] if len(rows) else None
+
+    def find_all(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the units training saw, and a row of log frequencies per language for each of those."""
+        codes = unit_codes(units)
+        places = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        seen = self.codes[places] == codes
+        first = self.starts[places[seen]]
+        held = self.starts[places[seen] + 1] - first
+        rows = np.tile(self.unseen, (len(first), 1))
+        row = np.repeat(np.arange(len(first)), held)
+        values = np.arange(len(row)) + np.repeat(first - (np.cumsum(held) - held), held)
+        rows[row, self.langs[values]] = self.logs[values]
+        return seen, rows
 
 
 @dataclass
@@ -79,39 +88,44 @@ class LanguageModel:
     languages: list[str]
     units: dict[int, UnitTable]
 
-    def word_scores(self, word: str) -> np.ndarray | None:
-        """Log frequency per language, or None for a word that says nothing."""
-        known = self.units[0].find(word) if self.units else None
-        if known is not None:
-            return known
-        for size in range(LONGEST_GRAM, 0, -1):
-            rows = [self.units[size].find(g) for g in grams(word, size)] if size in self.units else []
-            found = [row for row in rows if row is not None]
-            if found:
-                return np.mean(found, axis=0)
-        return None
-
-
-class _WordRows(dict):
-    """Memo from a word to its row in a growing score matrix; row 0 is all zeros."""
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row of log frequencies per language for each word; zeros for one that says nothing."""
+        scores = np.zeros((len(words), len(self.languages)))
+        left = np.arange(len(words))
+        for size in (0, *range(LONGEST_GRAM, 0, -1)):
+            if size not in self.units or not len(left):
+                continue
+            parts = [grams(words[i], size) if size else [words[i]] for i in left]
+            seen, rows = self.units[size].find_all([part for of_word in parts for part in of_word])
+            owners = np.repeat(np.arange(len(left)), [len(of_word) for of_word in parts])[seen]
+            found = np.bincount(owners, minlength=len(left))
+            sums = np.stack([np.bincount(owners, column, len(left)) for column in rows.T], axis=1)
+            scores[left[found > 0]] = sums[found > 0] / found[found > 0, None]
+            left = left[found == 0]
+        return scores
+
+
+class _WordRows:
+    """Memo from a word to its row in a growing score matrix."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
         self.model = model
+        self.places: dict[str, int] = {}
         self.rows = np.zeros((1024, len(model.languages)))
-        self.used = 1
-
-    def __missing__(self, word: str) -> int:
-        scores = self.model.word_scores(word)
-        if scores is None:
-            self[word] = 0
-            return 0
-        if self.used == len(self.rows):
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The score rows of the words, in their order.  New words are looked up together."""
+        new = list(set(words).difference(self.places))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._add(new[start : start + WORDS_AT_ONCE])
+        return self.rows[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]
+
+    def _add(self, words: list[str]) -> None:
+        used = len(self.places)
+        while used + len(words) > len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[self.used] = scores
-        self[word] = self.used
-        self.used += 1
-        return self[word]
+        self.rows[used : used + len(words)] = self.model.word_scores(words)
+        self.places.update(zip(words, range(used, used + len(words)), strict=True))
 
 
 class Detector:
@@ -129,10 +143,9 @@ class Detector:
         words = WORD.findall(text.lower()) if text else []
         if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
-        if len(self.memo) > MEMO_WORDS:
+        if len(self.memo.places) > MEMO_WORDS:
             self.memo = _WordRows(self.model)
-        rows = np.fromiter(map(self.memo.__getitem__, words), np.int64, len(words))
-        total = self.memo.rows[rows].sum(axis=0)
+        total = self.memo.of(words).sum(axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
